@@ -43,14 +43,15 @@ def linear_fill(df: DataFrame, columns: Sequence[str], pos: str,
     With no partition the frame is one ordered sequence; use that only for
     bounded frames such as a one-year study, since it runs on one task.
     """
-    out = df
-    for c in columns:
-        out = out.withColumn(c, fill_expression(c, pos, partition))
-    return out
+    filled = {c: fill_expression(c, pos, partition) for c in columns}
+    # One projection: the window expressions of all columns share two window
+    # specifications, so Spark evaluates them in two window operators.
+    return df.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])
 
 
-def series_positions(df: DataFrame, order: str, partition: Sequence[str] = (),
-                     pos: str = "pos") -> DataFrame:
-    """Number rows from 0 in ``order`` within ``partition`` (row positions for filling)."""
-    w = Window.partitionBy(*partition).orderBy(F.col(order).asc_nulls_last())
+def series_positions(df: DataFrame, order, partition: Sequence[str] = (), pos: str = "pos") -> DataFrame:
+    """Number rows from 0 in ``order`` (a column name or a list of them, NULLs
+    last) within ``partition``: the row positions used for filling."""
+    names = [order] if isinstance(order, str) else list(order)
+    w = Window.partitionBy(*partition).orderBy(*[F.col(c).asc_nulls_last() for c in names])
     return df.withColumn(pos, F.row_number().over(w) - 1)

@@ -87,3 +87,80 @@ def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_days(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and approximate distinct UTC days per series."""
     return coverage.approx_distinct_days(read_observations(spark, folder))
+
+
+# DuckDB statements of what the jobs above return, over the tables registered
+# as views under their names; the tests compare each job with its statement.
+
+QUOTE_PROJECTION_SQL = """
+WITH latest AS (
+    SELECT lower(collection) AS series, *,
+           row_number() OVER (PARTITION BY lower(collection) ORDER BY date DESC NULLS LAST, _id DESC) AS rn
+    FROM observations)
+SELECT c.series_no, c.series, c.shape, l.date,
+       CASE WHEN c.shape IN ('ohlcv', 'ohlc') AND NOT isnan(l.close) THEN l.close END AS close,
+       CASE WHEN c.shape IN ('ohlcv', 'ohlc') AND NOT isnan(l.open) THEN l.open END AS open,
+       CASE WHEN c.shape IN ('ohlcv', 'ohlc') AND NOT isnan(l.high) THEN l.high END AS high,
+       CASE WHEN c.shape IN ('ohlcv', 'ohlc') AND NOT isnan(l.low) THEN l.low END AS low,
+       CASE WHEN c.shape = 'ohlcv' AND NOT isnan(l.volume) THEN l.volume END AS volume,
+       CASE WHEN c.shape IN ('fx', 'policy') AND NOT isnan(l.rate) THEN l.rate END AS rate,
+       CASE WHEN c.shape = 'fx' THEN l.unit_name END AS unit_name
+FROM catalogue AS c JOIN latest AS l ON l.series = c.series AND l.rn = 1
+"""
+
+SNAPSHOT_AS_OF_SQL = """
+WITH latest AS (
+    SELECT lower(collection) AS series, _id, date, close, rate,
+           row_number() OVER (PARTITION BY lower(collection) ORDER BY date DESC, _id DESC) AS rn
+    FROM observations
+    WHERE date IS NOT NULL AND date <= TIMESTAMPTZ '2024-06-30 00:00:00+00')
+SELECT c.series_no, c.series, l._id, l.date,
+       CASE WHEN isnan(l.close) THEN NULL ELSE l.close END AS close,
+       CASE WHEN isnan(l.rate) THEN NULL ELSE l.rate END AS rate
+FROM catalogue AS c JOIN latest AS l ON l.series = c.series AND l.rn = 1
+"""
+
+CATALOGUE_COVERAGE_SQL = """
+WITH docs AS (SELECT lower(collection) AS series, collection, _id, max(date) AS date
+              FROM observations GROUP BY 1, 2, 3),
+per AS (SELECT series, count(*) AS documents, count(date) AS dated_documents, max(date) AS newest_date
+        FROM docs GROUP BY 1)
+SELECT c.series_no, c.series, coalesce(p.documents, 0) AS documents,
+       coalesce(p.dated_documents, 0) AS dated_documents, p.newest_date,
+       coalesce(p.documents, 0) > 0 AS present
+FROM catalogue AS c LEFT JOIN per AS p ON p.series = c.series
+"""
+
+SERIES_COVERAGE_SQL = """
+WITH docs AS (SELECT collection, _id, count(*) AS copies, max(date) AS date
+              FROM observations GROUP BY 1, 2)
+SELECT lower(collection) AS series, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS documents,
+       count(*) FILTER (WHERE date IS NULL) AS undated, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT CAST(timezone('UTC', date) AS DATE)) AS days
+FROM docs GROUP BY 1
+"""
+
+SECTION_HEADERS_SQL = """
+WITH latest AS (
+    SELECT lower(collection) AS series, date, unit_name,
+           row_number() OVER (PARTITION BY lower(collection) ORDER BY date DESC NULLS LAST, _id DESC) AS rn
+    FROM observations),
+rows AS (
+    SELECT c.series_no, c.category AS section, c.shape, l.series IS NOT NULL AS present, l.date,
+           CASE WHEN c.shape = 'fx' THEN l.unit_name END AS unit_name,
+           min(c.series_no) OVER (PARTITION BY c.category) AS section_no
+    FROM catalogue AS c LEFT JOIN latest AS l ON l.series = c.series AND l.rn = 1),
+units AS (
+    SELECT section, string_agg(unit_name, ', ' ORDER BY first_no) AS units
+    FROM (SELECT section, unit_name, min(series_no) AS first_no FROM rows
+          WHERE present AND unit_name IS NOT NULL AND unit_name <> '' GROUP BY 1, 2) AS u
+    GROUP BY 1)
+SELECT r.section,
+       CASE WHEN r.section = 'interest_rate' THEN NULL
+            ELSE strftime(timezone('UTC', arg_min(r.date, r.series_no) FILTER (WHERE r.date IS NOT NULL)),
+                          '%Y-%m-%d') END AS section_date,
+       CASE WHEN r.section = 'exchange' THEN coalesce(any_value(u.units), '') END AS units,
+       bool_or(r.present) AS has_data
+FROM rows AS r LEFT JOIN units AS u ON u.section = r.section
+GROUP BY r.section
+"""

@@ -112,3 +112,121 @@ def number_text(spark: SparkSession, folder: str) -> DataFrame:
     obs = _distinct_texts(spark, folder, ["rate", "volume"])
     texts = with_number_text(obs, {"rate_text": "rate", "volume_text": "volume"})
     return texts.select("collection", "_id", "rate_text", "volume_text")
+
+
+# DuckDB statements of what the jobs above return, over the tables registered
+# as views under their names; the tests compare each job with its statement.
+
+LATEST_PER_SERIES_SQL = """
+SELECT series, _id, date,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+       CASE WHEN isnan(rate) THEN NULL ELSE rate END AS rate,
+       unit_name, type, country, source, series_id
+FROM (SELECT lower(collection) AS series, *,
+             row_number() OVER (PARTITION BY lower(collection)
+                                ORDER BY date DESC NULLS LAST, _id DESC) AS rn
+      FROM observations) AS t
+WHERE rn = 1
+"""
+
+NEWEST_ROWS_PER_SERIES_SQL = """
+WITH docs AS (SELECT DISTINCT lower(collection) AS series, collection, _id, date, close, rate
+              FROM observations),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY series
+                                        ORDER BY date DESC NULLS FIRST, _id DESC) AS rank
+           FROM docs)
+SELECT series, CAST(rank AS INTEGER) AS rank, _id, date,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(rate) THEN NULL ELSE rate END AS rate
+FROM ranked WHERE rank <= 30
+"""
+
+ROW_POSITIONS_SQL = """
+WITH docs AS (SELECT DISTINCT lower(collection) AS series, collection, _id, date FROM observations)
+SELECT series, _id,
+       CAST(row_number() OVER (PARTITION BY series ORDER BY date ASC NULLS LAST, _id ASC) - 1 AS BIGINT) AS pos,
+       date
+FROM docs
+"""
+
+TRAILING_YEAR_OBSERVATIONS_SQL = """
+SELECT DISTINCT lower(collection) AS series, _id, date,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(rate) THEN NULL ELSE rate END AS rate
+FROM observations
+WHERE date >= (SELECT max(date) FROM observations) - INTERVAL '8760 hours'
+"""
+
+DAILY_LATEST_SQL = """
+SELECT series, day, _id, date,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+       CASE WHEN isnan(rate) THEN NULL ELSE rate END AS rate,
+       unit_name
+FROM (SELECT lower(collection) AS series, CAST(timezone('UTC', date) AS DATE) AS day, *,
+             row_number() OVER (PARTITION BY lower(collection), CAST(timezone('UTC', date) AS DATE)
+                                ORDER BY date DESC, _id DESC) AS rn
+      FROM observations WHERE date IS NOT NULL) AS t
+WHERE rn = 1
+"""
+
+LINEAR_FILL_SERIES_SQL = """
+WITH latest AS (
+    SELECT lower(collection) AS series, CAST(timezone('UTC', date) AS DATE) AS day, close, rate,
+           row_number() OVER (PARTITION BY lower(collection), CAST(timezone('UTC', date) AS DATE)
+                              ORDER BY date DESC, _id DESC) AS rn
+    FROM observations WHERE date IS NOT NULL),
+vals AS (
+    SELECT l.series, l.day,
+           CASE WHEN i.shape IN ('ohlcv', 'ohlc') THEN (CASE WHEN isnan(l.close) THEN NULL ELSE l.close END)
+                WHEN i.shape IN ('fx', 'policy') THEN (CASE WHEN isnan(l.rate) THEN NULL ELSE l.rate END)
+           END AS value
+    FROM latest AS l LEFT JOIN instruments AS i ON lower(i.collection) = l.series
+    WHERE l.rn = 1),
+pos AS (SELECT *, row_number() OVER (PARTITION BY series ORDER BY day) - 1 AS pos FROM vals),
+ends AS (
+    SELECT *,
+           last_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS)
+               OVER (PARTITION BY series ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lo_pos,
+           last_value(value IGNORE NULLS)
+               OVER (PARTITION BY series ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lo,
+           last_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS)
+               OVER (PARTITION BY series ORDER BY pos DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi_pos,
+           last_value(value IGNORE NULLS)
+               OVER (PARTITION BY series ORDER BY pos DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi
+    FROM pos)
+SELECT series, day,
+       CASE WHEN value IS NOT NULL THEN value
+            WHEN lo IS NULL THEN NULL
+            WHEN hi IS NULL THEN lo
+            ELSE (hi - lo) / CAST(hi_pos - lo_pos AS DOUBLE) * CAST(pos - lo_pos AS DOUBLE) + lo END AS value
+FROM ends
+"""
+
+DAY_TEXT_SQL = """
+SELECT DISTINCT collection, _id, coalesce(strftime(timezone('UTC', date), '%Y-%m-%d'), '') AS day_text
+FROM observations
+"""
+
+TYPED_SERIES_SCAN_SQL = """
+SELECT lower(o.collection) AS series, o._id AS id, o.date,
+       CASE WHEN i.shape IN ('ohlcv', 'ohlc') AND NOT isnan(o.open) THEN o.open END AS open,
+       CASE WHEN i.shape IN ('ohlcv', 'ohlc') AND NOT isnan(o.high) THEN o.high END AS high,
+       CASE WHEN i.shape IN ('ohlcv', 'ohlc') AND NOT isnan(o.low) THEN o.low END AS low,
+       CASE WHEN i.shape IN ('ohlcv', 'ohlc') AND NOT isnan(o.close) THEN o.close END AS close,
+       CASE WHEN i.shape = 'ohlcv' AND NOT isnan(o.volume) THEN o.volume END AS volume,
+       CASE WHEN i.shape IN ('fx', 'policy') AND NOT isnan(o.rate) THEN o.rate END AS rate,
+       CASE WHEN i.shape = 'fx' THEN o.unit_name END AS unit_name,
+       CASE WHEN i.shape = 'policy' THEN o.type END AS type,
+       CASE WHEN i.shape = 'policy' THEN o.country END AS country,
+       CASE WHEN i.shape = 'policy' THEN o.source END AS source,
+       CASE WHEN i.shape = 'policy' THEN o.series_id END AS series_id
+FROM observations AS o JOIN instruments AS i ON i.collection = o.collection
+"""

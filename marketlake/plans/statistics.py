@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import daily, fill, pivot, stats
-from marketlake.session import new_work_dir
+from marketlake.session import new_work_dir, reliable_checkpoint
 from marketlake.sources.sinks import write_report
 from marketlake.sources.tables import read_catalogue, read_instruments, read_observations
 
@@ -119,8 +119,11 @@ def study_frame(left: DataFrame, right: DataFrame, columns, days: int = STUDY_DA
     anchor = left.select(F.max("date")).scalar()
     recent = left.where(F.col("date") >= F.date_sub(anchor, days))
     joined = recent.join(right, "date", "inner")
-    positioned = fill.series_positions(joined, "date")
-    return fill.linear_fill(positioned, list(columns), "pos")
+    # Repeated dates are ordered by their values so that positions are stable.
+    positioned = fill.series_positions(joined, ["date", *columns])
+    # The frame spans at most days + 1 dates; it is materialised once because
+    # every statistic and chart of the study reads it.
+    return reliable_checkpoint(fill.linear_fill(positioned, list(columns), "pos"))
 
 
 def year_study_from_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,3 +133,79 @@ def year_study_from_observations(spark: SparkSession, folder: str) -> DataFrame:
     cols = [*STUDY_CURRENCIES, *STUDY_METALS]
     frame = study_frame(fx.select("date", *STUDY_CURRENCIES), metals.select("date", *STUDY_METALS), cols)
     return stats.correlation_matrix(frame, cols)
+
+
+# DuckDB statements of what the jobs above return, over the tables registered
+# as views under their names; the tests compare each job with its statement.
+# Each starts from the daily value of a series: the close (bars) or rate
+# (rates) of its latest document of the UTC day.
+
+_DAILY_VALUES = """
+latest AS (
+    SELECT lower(collection) AS series, CAST(timezone('UTC', date) AS DATE) AS day, close, rate,
+           row_number() OVER (PARTITION BY lower(collection), CAST(timezone('UTC', date) AS DATE)
+                              ORDER BY date DESC, _id DESC) AS rn
+    FROM observations WHERE date IS NOT NULL),
+vals AS (
+    SELECT l.series, l.day,
+           CASE WHEN i.shape IN ('ohlcv', 'ohlc') THEN (CASE WHEN isnan(l.close) THEN NULL ELSE l.close END)
+                WHEN i.shape IN ('fx', 'policy') THEN (CASE WHEN isnan(l.rate) THEN NULL ELSE l.rate END)
+           END AS value
+    FROM latest AS l LEFT JOIN instruments AS i ON lower(i.collection) = l.series
+    WHERE l.rn = 1)
+"""
+
+SERIES_SUMMARY_SQL = "WITH " + _DAILY_VALUES + """
+SELECT series, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+       max(value) AS max
+FROM vals GROUP BY series
+"""
+
+CATALOGUE_CORRELATION_SQL = "WITH " + _DAILY_VALUES + """,
+pairs AS (
+    SELECT a.series AS series_a, b.series AS series_b, corr(b.value, a.value) AS c
+    FROM vals AS a JOIN vals AS b ON a.day = b.day
+    WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+    GROUP BY 1, 2)
+SELECT ca.series AS series_a, cb.series AS series_b,
+       CASE WHEN isnan(p.c) THEN NULL ELSE p.c END AS corr
+FROM catalogue AS ca CROSS JOIN catalogue AS cb
+LEFT JOIN pairs AS p ON p.series_a = ca.series AND p.series_b = cb.series
+"""
+
+ALL_PAIRS_CORRELATION_SQL = "WITH " + _DAILY_VALUES + """
+SELECT a.series AS series_a, b.series AS series_b, count(*) AS pairs,
+       CASE WHEN count(*) < 2 OR isnan(corr(b.value, a.value)) THEN NULL ELSE corr(b.value, a.value) END AS corr
+FROM vals AS a JOIN vals AS b ON a.day = b.day AND a.series < b.series
+WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATEST_AS_OF_EACH_DAY_SQL = "WITH " + _DAILY_VALUES + """,
+cat AS (SELECT v.* FROM vals AS v JOIN catalogue AS c ON c.series = v.series),
+spans AS (SELECT series, min(day) AS first_day FROM cat GROUP BY 1),
+days AS (SELECT s.series, CAST(d.day AS DATE) AS day
+         FROM spans AS s,
+              LATERAL (SELECT unnest(generate_series(s.first_day, (SELECT max(day) FROM cat), INTERVAL 1 DAY))
+                       AS day) AS d)
+SELECT d.series, d.day, c.day AS source_day, c.value
+FROM days AS d ASOF LEFT JOIN cat AS c ON c.series = d.series AND c.day <= d.day
+"""
+
+
+def wide_view_sql(columns: list[str]) -> str:
+    """DuckDB statement of a wide view over the given catalogue series."""
+    quoted = ", ".join(f"'{c}'" for c in columns)
+    cells = ", ".join(f"max(value) FILTER (WHERE series = '{c}') AS {c}" for c in columns)
+    return ("WITH " + _DAILY_VALUES.replace("LEFT JOIN instruments AS i ON lower(i.collection) = l.series",
+                                            "LEFT JOIN catalogue AS i ON i.series = l.series")
+            + f"SELECT day AS date, {cells} FROM vals WHERE series IN ({quoted}) GROUP BY day")
+
+
+EXCHANGE_WIDE_VIEW_SQL = wide_view_sql(["usd", "jpy", "eur", "cny"])
+STOCK_WIDE_VIEW_SQL = wide_view_sql(["sp500", "dow_jones", "nasdaq", "kospi", "kosdaq"])
+GRAINS_WIDE_VIEW_SQL = wide_view_sql(["rice", "wheat", "corn", "coffee", "sugar"])
+COMMODITIES_WIDE_VIEW_SQL = wide_view_sql(["gold", "silver", "copper", "crude_oil", "brent_oil"])
+COMMODITIES_INDEX_WIDE_VIEW_SQL = wide_view_sql(["dxy", "vix"])
+INTEREST_RATE_WIDE_VIEW_SQL = wide_view_sql(["kor_base_rate", "us_fed_rate"])

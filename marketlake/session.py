@@ -25,6 +25,7 @@ def local_session(app: str = "marketlake", cores: int = 8, shuffle_partitions: i
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
