@@ -18,8 +18,12 @@ from marketlake.schemas import (BAR_SHAPES, RATE_SHAPES, SECTIONS_KEEPING_MISSIN
 
 
 def _with_presence(catalogue: DataFrame, quotes: DataFrame) -> DataFrame:
-    cat = catalogue.select("series_no", "series", F.col("category").alias("section"), "shape", "label")
-    q = quotes.drop("series_no", "shape").withColumn("_present", F.lit(True))
+    # Both inputs hold at most one row per dashboard series, so the quotes are
+    # broadcast and the catalogue kept in one partition: the join, windows and
+    # sorts below then need no shuffle.
+    cat = catalogue.select("series_no", "series", F.col("category").alias("section"), "shape",
+                           "label").coalesce(1)
+    q = F.broadcast(quotes.drop("series_no", "shape").withColumn("_present", F.lit(True)))
     rows = cat.join(q, "series", "left").withColumn("present", F.coalesce("_present", F.lit(False)))
     order = Window.partitionBy("section")
     return rows.withColumn("section_no", F.min("series_no").over(order)).drop("_present")

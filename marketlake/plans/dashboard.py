@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.values import nan_to_null
 from marketlake.operators import coverage, snapshot
 from marketlake.operators import dashboard as board
-from marketlake.session import new_work_dir
+from marketlake.session import new_work_dir, reliable_checkpoint
 from marketlake.sources.sinks import write_json_document
 from marketlake.sources.tables import read_catalogue, read_observations
 
@@ -27,7 +27,8 @@ def dashboard_quotes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 def quotes_for(observations: DataFrame, catalogue: DataFrame) -> DataFrame:
     series = [r["series"] for r in catalogue.select("series").collect()]
     latest = snapshot.latest_documents(observations, series)
-    return snapshot.quote_projection(latest, catalogue)
+    # One row per catalogue series; materialised because every section reads it.
+    return reliable_checkpoint(snapshot.quote_projection(latest, catalogue))
 
 
 def quote_projection(spark: SparkSession, folder: str) -> DataFrame:

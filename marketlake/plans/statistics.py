@@ -82,8 +82,7 @@ def interest_rate_wide_view(spark: SparkSession, folder: str, output: str | None
 def catalogue_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every ordered pair of dashboard series over shared days."""
     values, series = catalogue_values(spark, folder)
-    wide = pivot.long_to_wide(values, series)
-    return stats.correlation_matrix(wide, series)
+    return stats.correlation_grid(values, series)
 
 
 def all_pairs_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,13 +102,13 @@ def approx_series_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of every series' daily values with automatic equal-width bins."""
-    return stats.histogram_bins(values_of(spark, folder))
+    return stats.histogram_bins(reliable_checkpoint(values_of(spark, folder)))
 
 
 def latest_as_of_each_day(spark: SparkSession, folder: str) -> DataFrame:
     """For every dashboard series and calendar day, the latest daily value known."""
     values, _ = catalogue_values(spark, folder)
-    return daily.carried_forward(values)
+    return daily.carried_forward(reliable_checkpoint(values))
 
 
 def study_frame(left: DataFrame, right: DataFrame, columns, days: int = STUDY_DAYS) -> DataFrame:
@@ -128,8 +127,9 @@ def study_frame(left: DataFrame, right: DataFrame, columns, days: int = STUDY_DA
 
 def year_study_from_observations(spark: SparkSession, folder: str) -> DataFrame:
     """One-year currency and metal correlation from daily values of the documents."""
-    fx = wide_view(spark, folder, "exchange")
-    metals = wide_view(spark, folder, "commodities")
+    # Each view holds one row per day; both are materialised once for the study.
+    fx = reliable_checkpoint(wide_view(spark, folder, "exchange"))
+    metals = reliable_checkpoint(wide_view(spark, folder, "commodities"))
     cols = [*STUDY_CURRENCIES, *STUDY_METALS]
     frame = study_frame(fx.select("date", *STUDY_CURRENCIES), metals.select("date", *STUDY_METALS), cols)
     return stats.correlation_matrix(frame, cols)
