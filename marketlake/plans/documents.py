@@ -6,6 +6,8 @@ Every job takes a session and the folder holding the tables
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +51,20 @@ def row_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trailing_observations(observations: DataFrame, days: int = TRAILING_DAYS, anchor=None) -> DataFrame:
-    """Distinct dated documents within ``days`` x 24 hours of ``anchor`` (default:
-    the newest date of the whole table, as a scalar subquery)."""
+    """Distinct dated documents within ``days`` x 24 hours of ``anchor``.
+
+    By default the anchor is the newest date of the whole table. It is computed
+    first, reading the date column only, so that the bound reaches the Parquet
+    scan as a literal filter and row groups outside the window are skipped; a
+    scalar subquery would filter only after the scan. An empty table gives an
+    empty result.
+    """
     if anchor is None:
-        anchor = observations.select(F.max("date")).scalar()
-    bound = anchor - F.make_dt_interval(F.lit(days))
-    kept = observations.where(F.col("date") >= bound)
+        anchor = observations.agg(F.max("date").alias("m")).first()["m"]
+        if anchor is None:
+            return docs.distinct_documents(observations.where(F.lit(False)))
+    bound = anchor - timedelta(days=days)
+    kept = observations.where(F.col("date") >= F.lit(bound))
     return docs.distinct_documents(kept)
 
 
