@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.functions.values import col, nan_to_null, utc_day
+from marketlake.functions.values import nan_to_null, utc_day
 
 _SPLITTER = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
 _EXACT_LIMIT = 2.0 ** 52

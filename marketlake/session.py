@@ -17,7 +17,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def local_session(app: str = "marketlake", cores: int = 8, shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
-    """A local session with the settings the jobs assume (UTC, AQE, no web UI)."""
+    """A local session with the settings the jobs assume: UTC, adaptive execution,
+    no web UI, and streaming state in RocksDB (kept on disk, not in the heap)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", driver_memory)
@@ -26,7 +27,9 @@ def local_session(app: str = "marketlake", cores: int = 8, shuffle_partitions: i
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
