@@ -138,16 +138,41 @@ def validated_documents(observations: DataFrame, instruments: DataFrame) -> Data
     return validation.validate(docs.distinct_documents(observations), instruments)
 
 
-def write_validated(checked: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean documents and failing ones with their reason; return the quarantine."""
-    checked = reliable_checkpoint(checked)
-    write_report(checked.where(F.col("reason").isNull()).drop("reason", "shape"), clean_path)
-    return write_report(checked.where(F.col("reason").isNotNull()).select("collection", "_id", "reason"),
-                        quarantine_path)
+def write_validated(checked: DataFrame, path: str) -> DataFrame:
+    """Write validated documents in one pass to a table partitioned by ``outcome``:
+    ``outcome=clean`` holds the passing documents, ``outcome=quarantine`` the
+    failing ones with their reason. Returns the quarantine as read back."""
+    out = checked.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("clean"))
+                             .otherwise(F.lit("quarantine"))).drop("shape")
+    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return quarantine_of(out.sparkSession, path)
+
+
+def _outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame | None:
+    table = _read_or_none(spark, path)
+    if table is None or "outcome" not in table.columns:
+        return None
+    return table.where(F.col("outcome") == outcome)
+
+
+def quarantine_of(spark: SparkSession, path: str) -> DataFrame:
+    """Failing documents with their reason, from a validated table (all batches)."""
+    rows = _outcome(spark, path, "quarantine")
+    if rows is None:
+        return spark.createDataFrame([], "collection string, _id string, reason string")
+    return rows.select("collection", "_id", "reason")
+
+
+def clean_of(spark: SparkSession, path: str) -> DataFrame:
+    """Passing documents from a validated table, with their stored fields."""
+    rows = _outcome(spark, path, "clean")
+    if rows is None:
+        return spark.createDataFrame([], OBSERVATION_SCHEMA)
+    return rows.select(*OBSERVATION_SCHEMA.fieldNames())
 
 
 def observation_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate every distinct document; write clean and quarantine tables."""
     root = output or new_work_dir(spark, "observation_validation")
     checked = validated_documents(read_observations(spark, folder), read_instruments(spark, folder))
-    return write_validated(checked, f"{root}/clean", f"{root}/quarantine")
+    return write_validated(checked, root)

@@ -12,8 +12,8 @@ how the input is split into micro-batches:
                               late documents update their past day
 * ``latest_per_series_stream``each batch is merged into the latest-per-series table
 * ``validation_stream``       distinct documents are checked; clean and failing ones
-                              go to per-batch folders, rewritten as a whole when a
-                              batch is replayed
+                              go to a per-batch folder partitioned by outcome,
+                              rewritten as a whole when a batch is replayed
 * ``snapshot_stream``         the latest catalogue documents are merged, then the
                               snapshot record is republished
 * ``dashboard_stream``        the same, publishing the dashboard table
@@ -24,7 +24,6 @@ failure changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import dashboard as board
@@ -100,21 +99,11 @@ def validation_stream_job(spark: SparkSession, source: str, instruments: DataFra
     registry = instruments.select("collection", "shape")
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        checked = validate(batch, registry)
-        lake.write_validated(checked, f"{output}/clean/batch={batch_id}",
-                             f"{output}/quarantine/batch={batch_id}")
+        lake.write_validated(validate(batch, registry), f"{output}/batch={batch_id}")
 
     stream = observation_stream(spark, source, pattern).dropDuplicates(["collection", "_id"])
     run_to_end(stream.writeStream.foreachBatch(check), checkpoint)
-    return quarantine_of(spark, output)
-
-
-def quarantine_of(spark: SparkSession, output: str) -> DataFrame:
-    """Quarantined documents of all batches so far."""
-    try:
-        return spark.read.parquet(f"{output}/quarantine").select("collection", "_id", "reason")
-    except AnalysisException:
-        return spark.createDataFrame([], "collection string, _id string, reason string")
+    return lake.quarantine_of(spark, output)
 
 
 def _publishing_job(spark: SparkSession, source: str, catalogue: DataFrame, table: str, published: str,

@@ -130,3 +130,14 @@ def test_snapshot_and_dashboard_streams_equal_the_batch_jobs(spark):
     board = jobs.dashboard_stream_job(spark, stream_dir, cat, _new_dir())
     assert snap.collect() == dashboard.latest_snapshot(spark, folder("odd")).collect()
     assert_same_rows(spark_rows(board), spark_rows(dashboard.dashboard_table(spark, folder("odd"))))
+
+
+def test_validation_splits_every_document_into_clean_or_quarantine(spark):
+    root = os.path.join(_new_dir(), "validated")
+    quarantine = lake.observation_validation(spark, folder("odd"), root)
+    clean = lake.clean_of(spark, root)
+    distinct = read_observations(spark, folder("odd")).dropDuplicates(["collection", "_id"])
+    assert clean.count() + quarantine.count() == distinct.count()
+    keys = clean.select("collection", "_id").union(quarantine.select("collection", "_id"))
+    assert keys.distinct().count() == distinct.count()
+    assert clean.where(F.col("date").isNull()).count() == 0
