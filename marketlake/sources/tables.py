@@ -59,13 +59,20 @@ def read_wide(spark: SparkSession, folder: str, category: str) -> DataFrame:
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, *, date_column: str = "date",
                     lower_bound: str | None = None, upper_bound: str | None = None,
-                    num_partitions: int = 8, properties: dict | None = None) -> DataFrame:
+                    num_partitions: int = 8, properties: dict | None = None,
+                    newest: int | None = None) -> DataFrame:
     """Read a relational table, split into ``num_partitions`` ranges of ``date_column``.
 
     With bounds given, each partition reads its own date range in parallel; without
-    them the table is read by a single task, which suits only small tables.
+    them the table is read by a single task, which suits only small tables. With
+    ``newest``, only the table's ``newest`` rows by date are read, the sort and limit
+    running in the database.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if newest is not None:
+        # The database runs the sort and limit: only the newest rows travel.
+        reader = reader.option("dbtable", f"(SELECT * FROM {table} ORDER BY {date_column} DESC LIMIT "
+                                          f"{int(newest)}) AS newest_rows")
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if lower_bound is not None and upper_bound is not None:
