@@ -176,3 +176,37 @@ def observation_validation(spark: SparkSession, folder: str, output: str | None
     root = output or new_work_dir(spark, "observation_validation")
     checked = validated_documents(read_observations(spark, folder), read_instruments(spark, folder))
     return write_validated(checked, root)
+
+
+def latest_from_lake(spark: SparkSession, path: str, series: list[str] | None = None) -> DataFrame:
+    """Latest document per series from the lake table at ``path``, reading only the
+    newest year partitions that hold it.
+
+    Years are visited newest first; each visit is one distributed job over one
+    year's partitions (partition pruning on ``year``, and the series filter
+    reaches the Parquet scan), and stops once every wanted series is found.
+    Undated documents (no year) are read only for series without any dated one.
+    The loop runs over years, never over rows.
+    """
+    table = spark.read.parquet(path)
+    if series is None:
+        series = [r["series"] for r in table.select("series").distinct().collect()]
+    years = sorted((r["year"] for r in table.select("year").distinct().collect() if r["year"] is not None),
+                   reverse=True)
+    wanted, found = set(series), []
+    for year in [*years, None]:
+        if not wanted:
+            break
+        part = table.where(F.col("year").isNull() if year is None else F.col("year") == year)
+        part = part.where(F.col("series").isin(*sorted(wanted)))
+        latest = reliable_checkpoint(latest_per_key(part, ["series"], latest_first()))
+        got = {r["series"] for r in latest.select("series").collect()}
+        if got:
+            found.append(latest)
+            wanted -= got
+    if not found:
+        return table.where(F.lit(False)).select(*LOAD_COLUMNS)
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out.select(*LOAD_COLUMNS)

@@ -141,3 +141,14 @@ def test_validation_splits_every_document_into_clean_or_quarantine(spark):
     keys = clean.select("collection", "_id").union(quarantine.select("collection", "_id"))
     assert keys.distinct().count() == distinct.count()
     assert clean.where(F.col("date").isNull()).count() == 0
+
+
+def test_latest_from_the_lake_equals_latest_from_the_documents(spark):
+    path = os.path.join(_new_dir(), "lake")
+    lake.observation_load(spark, folder("odd"), path)
+    # The lake keeps only the fields of each shape, so the documents are compared by id.
+    got = lake.latest_from_lake(spark, path).select("series", "_id", "date")
+    want = latest_documents(read_observations(spark, folder("odd"))).select("series", "_id", "date")
+    assert_same_rows(spark_rows(got), spark_rows(want))
+    few = lake.latest_from_lake(spark, path, ["usd", "gold", "no_such_series"])
+    assert sorted(r.series for r in few.collect()) == ["gold", "usd"]
