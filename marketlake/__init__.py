@@ -4,7 +4,7 @@ The library turns raw per-observation documents (currency rates, commodity and
 stock bars, policy rates) and wide daily tables into latest-value snapshots,
 dashboard tables, trailing windows, gap-filled series, correlation matrices,
 summary statistics and chart-ready datasets. Every operator is a function from
-DataFrames to DataFrames; the reference series list, window lengths and row
+DataFrames to DataFrames; the dashboard series list, window lengths and row
 counts are parameters with defaults, not hard-wired constants.
 
 Sub-packages:

@@ -138,7 +138,7 @@ def test_approx_distinct_days_within_five_percent(spark):
         assert abs(got[s].days - d) <= 0.05 * d
 
 
-def test_text_jobs_match_references(spark):
+def test_text_jobs_match_exact_versions(spark):
     con = duck(folder("odd"))
     rows = con.execute("SELECT DISTINCT collection, _id, rate, volume, open, close FROM observations").fetchall()
     ref = {(c, i): (browser_number(r), browser_number(v)) for c, i, r, v, _, _ in rows}

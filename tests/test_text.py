@@ -11,7 +11,7 @@ from marketlake.functions.text import day_text, two_decimal_text, with_number_te
 
 
 def fixed_two(x):
-    """Reference: round the exact binary value, halves away from zero, keep the sign."""
+    """Exact version: round the exact binary value, halves away from zero, keep the sign."""
     if x is None or math.isnan(x):
         return None
     q = Decimal(abs(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
@@ -19,7 +19,7 @@ def fixed_two(x):
 
 
 def browser_number(x):
-    """Reference: the number text a browser prints, from Python's shortest digits."""
+    """Brute-force version: the number text a browser prints, from Python's shortest digits."""
     if x is None or math.isnan(x):
         return None
     if x == 0:
