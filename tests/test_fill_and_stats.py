@@ -117,3 +117,14 @@ def test_approx_quartiles_stay_within_rank_error(spark):
         ranks = np.nonzero(s == got)[0]
         assert len(ranks) and np.min(np.abs(ranks - p * (n - 1))) <= max(1, 0.01 * n)
     assert r["count"] == n
+
+
+def test_correlation_is_null_when_constant_on_the_shared_rows_only(spark):
+    rows = [(1.0, None, 1e9), (2.0, None, 1e9 + 1e-3), (3.0, None, 1e9 + 3e-3),
+            (5.0, 1.0, 1e9 + 2e-3), (5.0, 2.0, 1e9 + 5e-3), (5.0, 3.0, 1e9 + 4e-3)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = _corr(df, ["a", "b", "c"])
+    assert got[("a", "b")] is None and got[("b", "a")] is None
+    want = pd.DataFrame(rows, columns=["a", "b", "c"]).astype(float).corr()
+    assert math.isclose(got[("a", "c")], want.loc["a", "c"], rel_tol=1e-6)
+    assert math.isclose(got[("b", "c")], want.loc["b", "c"], rel_tol=1e-6)
