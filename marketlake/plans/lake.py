@@ -2,19 +2,18 @@
 validation into clean and quarantine tables.
 
 The daily table is keyed by (series, day) and holds, for every key, the
-latest document merged so far. A merge only rewrites the month partitions
-its batch touches: the touched months are read (partition pruning), combined
-with the batch, reduced to one document per key, materialised in the shared
-checkpoint folder, and written back with dynamic partition overwrite. Merging
-is a maximum, so merging a batch twice changes nothing; a log of merged batch
-ids lets a restarted run skip what is already in.
+latest document merged so far. A merge reads only the month partitions its
+batch touches (partition pruning), combines them with the batch, reduces to one
+document per key and commits the touched months as a new version of the
+table; nothing is overwritten or removed. Merging is a maximum, and a committed
+batch id is never merged again, so replaying a batch changes nothing and a
+restarted run skips what is already in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,8 @@ from marketlake.operators.ranking import latest_first, latest_per_key
 from marketlake.schemas import DOCUMENT_FIELDS, OBSERVATION_SCHEMA
 from marketlake.session import new_work_dir, reliable_checkpoint
 from marketlake.sources import documents as docs
-from marketlake.sources.sinks import write_partitioned, write_report
+from marketlake.sources import versioned
+from marketlake.sources.sinks import write_partitioned
 from marketlake.sources.tables import read_instruments, read_observations
 
 DAILY_COLUMNS = ("series", "day", "_id", "date", "open", "high", "low", "close", "volume", "rate",
@@ -54,60 +54,43 @@ def observation_load(spark: SparkSession, folder: str, output: str | None = None
     return write_partitioned(table, path, ("category", "year"), ("series", "date")).select(*LOAD_COLUMNS)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merged_batches(spark: SparkSession, table: str) -> set[int]:
-    """Ids of the batches already merged into the daily table at ``table``."""
-    log = _read_or_none(spark, f"{table}/_batches")
-    return set() if log is None else {r["batch_id"] for r in log.select("batch_id").distinct().collect()}
+    """Ids of the batches already merged into the keyed table at ``table``."""
+    return versioned.committed_ids(spark, table)
 
 
 def merge_latest(spark: SparkSession, table: str, rows: DataFrame, keys, order,
-                 partition_by: str | None = None) -> None:
+                 partition_by: str | None = None, batch_id: int | None = None) -> bool:
     """Merge ``rows`` into the keyed table at ``table``: per key, the first row in
-    ``order`` over the table and the rows wins.
+    ``order`` over the table and the rows wins. The result is committed as a new
+    version for ``batch_id`` (by default the next id); a batch id already
+    committed changes nothing and returns False.
 
-    With ``partition_by``, only the partitions the rows touch are read and
-    rewritten (dynamic partition overwrite); otherwise the table is rewritten.
-    The merged rows are checkpointed first, so the write never reads the path
-    it replaces.
+    With ``partition_by``, only the partitions the rows touch are read, merged
+    and written; the other partitions keep their current version.
     """
+    batch_id = versioned.next_id(spark, table) if batch_id is None else batch_id
+    if batch_id in versioned.committed_ids(spark, table):
+        return False
     incoming = reliable_checkpoint(latest_per_key(rows, keys, order))
     parts = None
     if partition_by is not None:
-        parts = [r[0] for r in incoming.select(partition_by).distinct().collect()]
-        if not parts:
-            return
-    current = _read_or_none(spark, table)
+        parts = sorted(r[0] for r in incoming.select(partition_by).distinct().collect())
+    current = versioned.current(spark, table, partition_by, parts)
+    merged = incoming
     if current is not None:
-        if parts is not None:
-            current = current.where(F.col(partition_by).isin(*parts))
         both = current.select(*incoming.columns).unionByName(incoming)
-        incoming = reliable_checkpoint(latest_per_key(both, keys, order))
-    if partition_by is None:
-        incoming.write.mode("overwrite").parquet(table)
-        return
-    (incoming.repartitionByRange(partition_by, *keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(table))
-
-
-def log_batch(spark: SparkSession, table: str, batch_id: int) -> None:
-    """Record that batch ``batch_id`` is merged into ``table``."""
-    (spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("overwrite")
-     .parquet(f"{table}/_batches/batch={int(batch_id)}"))
+        merged = latest_per_key(both, keys, order)
+    if partition_by is not None:
+        merged = merged.repartitionByRange(partition_by, *keys)
+    return versioned.commit(spark, table, batch_id, merged, partition_by, parts)
 
 
-def merge_daily_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int | None = None) -> None:
-    """Merge a batch of raw documents into the daily table at ``table``."""
+def merge_daily_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int | None = None) -> bool:
+    """Merge a batch of raw documents into the daily table at ``table``, keyed by
+    series and UTC day and partitioned by month."""
     rows = daily.daily_latest(batch).withColumn("month", F.date_format("day", "yyyy-MM"))
-    merge_latest(spark, table, rows, ["series", "day"], latest_first(), partition_by="month")
-    if batch_id is not None:
-        log_batch(spark, table, batch_id)
+    return merge_latest(spark, table, rows, ["series", "day"], latest_first(), "month", batch_id)
 
 
 def merge_batches(spark: SparkSession, table: str, batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
@@ -121,7 +104,7 @@ def merge_batches(spark: SparkSession, table: str, batches: Iterable[tuple[int,
 
 def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
     """The daily table's rows, or an empty table before the first merge."""
-    current = _read_or_none(spark, table)
+    current = versioned.current(spark, table, "month")
     if current is None:
         return daily.daily_latest(spark.createDataFrame([], OBSERVATION_SCHEMA))
     return current.select(*DAILY_COLUMNS)
@@ -138,25 +121,26 @@ def validated_documents(observations: DataFrame, instruments: DataFrame) -> Data
     return validation.validate(docs.distinct_documents(observations), instruments)
 
 
-def write_validated(checked: DataFrame, path: str) -> DataFrame:
-    """Write validated documents in one pass to a table partitioned by ``outcome``:
-    ``outcome=clean`` holds the passing documents, ``outcome=quarantine`` the
-    failing ones with their reason. Returns the quarantine as read back."""
+def write_validated(checked: DataFrame, path: str, batch_id: int = 0) -> DataFrame:
+    """Commit validated documents in one pass as batch ``batch_id`` of the table at
+    ``path``, partitioned by ``outcome``: ``clean`` holds the passing documents,
+    ``quarantine`` the failing ones with their reason. Returns the quarantine of
+    all committed batches."""
     out = checked.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("clean"))
                              .otherwise(F.lit("quarantine"))).drop("shape")
-    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    versioned.commit(out.sparkSession, path, batch_id, out, "outcome")
     return quarantine_of(out.sparkSession, path)
 
 
 def _outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame | None:
-    table = _read_or_none(spark, path)
+    table = versioned.every_version(spark, path)
     if table is None or "outcome" not in table.columns:
         return None
     return table.where(F.col("outcome") == outcome)
 
 
 def quarantine_of(spark: SparkSession, path: str) -> DataFrame:
-    """Failing documents with their reason, from a validated table (all batches)."""
+    """Failing documents with their reason, from every committed batch."""
     rows = _outcome(spark, path, "quarantine")
     if rows is None:
         return spark.createDataFrame([], "collection string, _id string, reason string")
@@ -164,7 +148,7 @@ def quarantine_of(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_of(spark: SparkSession, path: str) -> DataFrame:
-    """Passing documents from a validated table, with their stored fields."""
+    """Passing documents with their stored fields, from every committed batch."""
     rows = _outcome(spark, path, "clean")
     if rows is None:
         return spark.createDataFrame([], OBSERVATION_SCHEMA)

@@ -1,0 +1,101 @@
+"""Tables kept as committed versions, for merges and publishing without deletes.
+
+A table at ``path`` is a set of version folders under ``path/data`` and a
+commit log under ``path/_commits``, one entry per committed batch:
+``(batch_id, folder, parts)``. A version is written first and committed after,
+so a failed attempt is never visible; every attempt writes its own folder, so
+nothing is ever overwritten or removed.
+
+* Unpartitioned tables: the current content is the newest committed version.
+* Partitioned tables: a version holds complete partitions; each partition's
+  current content comes from the newest commit that wrote it. The partitions to
+  read are selected by a filter on partition columns, so only they are listed
+  and scanned.
+
+Committing a batch id that is already in the log does nothing, which makes
+replayed batches harmless. Old versions stay until the table is copied to a
+new path (``current(...)`` written elsewhere).
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "batch_id bigint, folder string, parts array<string>"
+
+
+def commits(spark: SparkSession, path: str) -> list[Row]:
+    """Committed versions of the table, oldest first."""
+    try:
+        log = spark.read.parquet(f"{path}/_commits")
+    except AnalysisException:
+        return []
+    return sorted(log.select("batch_id", "folder", "parts").collect(), key=lambda r: r["batch_id"])
+
+
+def committed_ids(spark: SparkSession, path: str) -> set[int]:
+    return {r["batch_id"] for r in commits(spark, path)}
+
+
+def next_id(spark: SparkSession, path: str) -> int:
+    ids = committed_ids(spark, path)
+    return max(ids) + 1 if ids else 0
+
+
+def commit(spark: SparkSession, path: str, batch_id: int, df: DataFrame,
+           partition_by: str | None = None, parts: list[str] | None = None) -> bool:
+    """Write ``df`` as the version of ``batch_id`` and commit it.
+
+    With ``partition_by``, ``parts`` lists the partition values ``df`` holds in
+    full. Returns False, writing nothing, when the batch is already committed.
+    """
+    if batch_id in committed_ids(spark, path):
+        return False
+    name = f"{int(batch_id)}-{uuid.uuid4().hex[:12]}"
+    folder = f"{path}/data/version={name}"
+    writer = df.write.mode("errorifexists")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(folder)
+    entry = spark.createDataFrame([(int(batch_id), folder, list(parts or []))], COMMIT_SCHEMA)
+    entry.write.mode("errorifexists").parquet(f"{path}/_commits/batch={int(batch_id)}")
+    return True
+
+
+def current(spark: SparkSession, path: str, partition_by: str | None = None,
+            only: list[str] | None = None) -> DataFrame | None:
+    """The table's current content (None before the first commit).
+
+    For a partitioned table, ``only`` restricts the result to some partition
+    values; their files alone are read.
+    """
+    log = commits(spark, path)
+    if not log:
+        return None
+    if partition_by is None:
+        return spark.read.parquet(log[-1]["folder"])
+    owner: dict[str, str] = {}
+    for entry in log:
+        for part in entry["parts"]:
+            owner[part] = entry["folder"].rsplit("version=", 1)[1]
+    wanted = sorted(owner if only is None else set(only) & set(owner))
+    if not wanted:
+        return None
+    table = spark.read.option("basePath", f"{path}/data").parquet(f"{path}/data")
+    keys = [f"{owner[p]}|{p}" for p in wanted]
+    kept = table.where(F.concat_ws("|", F.col("version"), F.col(partition_by)).isin(*keys))
+    return kept.drop("version")
+
+
+def every_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """All committed versions together (for append-only tables such as a quarantine)."""
+    log = commits(spark, path)
+    if not log:
+        return None
+    names = [entry["folder"].rsplit("version=", 1)[1] for entry in log]
+    table = spark.read.option("basePath", f"{path}/data").parquet(f"{path}/data")
+    return table.where(F.col("version").isin(*names)).drop("version")

@@ -18,8 +18,8 @@ how the input is split into micro-batches:
                               snapshot record is republished
 * ``dashboard_stream``        the same, publishing the dashboard table
 
-Merges keep the greatest document per key, so replaying a batch after a
-failure changes nothing.
+Merged and published tables are committed as versions per batch id: replaying
+a batch after a failure commits nothing new, and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from marketlake.operators.validation import validate
 from marketlake.plans import lake
 from marketlake.schemas import OBSERVATION_SCHEMA
 from marketlake.session import new_work_dir
+from marketlake.sources import versioned
 from marketlake.sources.tables import normalise_observations, read_catalogue, read_instruments
 
 LATEST_COLUMNS = ("series", "_id", "date", "open", "high", "low", "close", "volume", "rate", "unit_name",
@@ -79,18 +80,24 @@ def _latest_rows(batch: DataFrame, series: list[str] | None = None) -> DataFrame
     return snapshot.latest_documents(batch, series).select(*LATEST_COLUMNS)
 
 
-def _merge_latest(spark: SparkSession, table: str, batch: DataFrame, series: list[str] | None = None) -> None:
-    lake.merge_latest(spark, table, _latest_rows(batch, series), ["series"], latest_first())
+def _merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
+                  series: list[str] | None = None) -> bool:
+    return lake.merge_latest(spark, table, _latest_rows(batch, series), ["series"], latest_first(),
+                             batch_id=batch_id)
 
 
 def latest_per_series_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str,
                                  pattern: str | None = None) -> DataFrame:
     """Keep the latest document of every series in ``table``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_latest(spark, table, batch)
+        _merge_latest(spark, table, batch, batch_id)
 
     run_to_end(observation_stream(spark, source, pattern).writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(table).select("series", "_id", "date", "close", "rate", "unit_name")
+    latest = versioned.current(spark, table)
+    if latest is None:
+        return spark.createDataFrame([], "series string, _id string, date timestamp, close double, "
+                                         "rate double, unit_name string")
+    return latest.select("series", "_id", "date", "close", "rate", "unit_name")
 
 
 def validation_stream_job(spark: SparkSession, source: str, instruments: DataFrame, output: str,
@@ -99,7 +106,7 @@ def validation_stream_job(spark: SparkSession, source: str, instruments: DataFra
     registry = instruments.select("collection", "shape")
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        lake.write_validated(validate(batch, registry), f"{output}/batch={batch_id}")
+        lake.write_validated(validate(batch, registry), output, batch_id)
 
     stream = observation_stream(spark, source, pattern).dropDuplicates(["collection", "_id"])
     run_to_end(stream.writeStream.foreachBatch(check), checkpoint)
@@ -112,12 +119,16 @@ def _publishing_job(spark: SparkSession, source: str, catalogue: DataFrame, tabl
     series = [e["series"] for e in entries]
 
     def merge_and_publish(batch: DataFrame, batch_id: int) -> None:
-        _merge_latest(spark, table, batch, series)
-        quotes = snapshot.quote_projection(spark.read.parquet(table), catalogue)
-        publish(quotes, entries).write.mode("overwrite").parquet(published)
+        _merge_latest(spark, table, batch, batch_id, series)
+        quotes = snapshot.quote_projection(versioned.current(spark, table), catalogue)
+        versioned.commit(spark, published, batch_id, publish(quotes, entries))
 
     run_to_end(observation_stream(spark, source, pattern).writeStream.foreachBatch(merge_and_publish), checkpoint)
-    return spark.read.parquet(published)
+    current = versioned.current(spark, published)
+    if current is None:
+        quotes = snapshot.quote_projection(_latest_rows(spark.createDataFrame([], OBSERVATION_SCHEMA)), catalogue)
+        return publish(quotes, entries)
+    return current
 
 
 def snapshot_stream_job(spark: SparkSession, source: str, catalogue: DataFrame, root: str,

@@ -33,12 +33,13 @@ def test_upsert_keeps_latest_per_day_and_ignores_replays(spark):
     table = os.path.join(_new_dir(), "daily")
     b1, b2 = observations(spark, first), observations(spark, second)
     lake.merge_batches(spark, table, [(1, b1)])
-    out = lake.merge_batches(spark, table, [(1, b1), (2, b2)])
-    lake.merge_daily_batch(spark, table, b2)  # merging the same batch again changes nothing
+    lake.merge_batches(spark, table, [(1, b1), (2, b2)])
+    assert lake.merged_batches(spark, table) == {1, 2}
+    assert lake.merge_daily_batch(spark, table, b2, 2) is False  # a committed batch is skipped
+    lake.merge_daily_batch(spark, table, b2)  # the same rows merged as a new batch change nothing
     out = lake.read_daily_table(spark, table)
     rows = sorted((r.day.isoformat(), r._id, r.close) for r in out.collect())
     assert rows == [("2024-01-01", "c", None), ("2024-01-02", "b", 2.0)]
-    assert lake.merged_batches(spark, table) == {1, 2}
 
 
 def test_validation_reasons_in_order(spark):

@@ -1,0 +1,35 @@
+"""Versioned tables: commits are idempotent, each partition reads its newest
+version, uncommitted attempts stay invisible, and nothing is overwritten."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from marketlake.sources import versioned
+
+
+def test_partitions_read_their_newest_committed_version(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="versioned-"), "t")
+    v0 = spark.createDataFrame([("2024-01", 1), ("2024-02", 2)], "month string, x int")
+    v1 = spark.createDataFrame([("2024-02", 20), ("2024-03", 30)], "month string, x int")
+    assert versioned.commit(spark, path, 0, v0, "month", ["2024-01", "2024-02"])
+    assert versioned.commit(spark, path, 1, v1, "month", ["2024-02", "2024-03"])
+    assert not versioned.commit(spark, path, 1, v0, "month", ["2024-01"])
+    # An attempt that wrote data but never committed it is not part of the table.
+    spark.createDataFrame([("2024-01", 999)], "month string, x int").write.partitionBy("month").parquet(
+        f"{path}/data/version=2-unfinished")
+    got = sorted((r.month, r.x) for r in versioned.current(spark, path, "month").collect())
+    assert got == [("2024-01", 1), ("2024-02", 20), ("2024-03", 30)]
+    only = sorted((r.month, r.x) for r in versioned.current(spark, path, "month", ["2024-02"]).collect())
+    assert only == [("2024-02", 20)]
+    assert versioned.committed_ids(spark, path) == {0, 1} and versioned.next_id(spark, path) == 2
+    assert sorted(r.x for r in versioned.every_version(spark, path).collect()) == [1, 2, 20, 30]
+
+
+def test_unpartitioned_tables_read_the_newest_version(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="versioned-"), "t")
+    assert versioned.current(spark, path) is None
+    versioned.commit(spark, path, 0, spark.createDataFrame([(1,)], "x int"))
+    versioned.commit(spark, path, 3, spark.createDataFrame([(2,), (3,)], "x int"))
+    assert sorted(r.x for r in versioned.current(spark, path).collect()) == [2, 3]
