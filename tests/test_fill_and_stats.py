@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal, getcontext
 
 import numpy as np
 import pandas as pd
@@ -122,9 +123,19 @@ def test_approx_quartiles_stay_within_rank_error(spark):
 def test_correlation_is_null_when_constant_on_the_shared_rows_only(spark):
     rows = [(1.0, None, 1e9), (2.0, None, 1e9 + 1e-3), (3.0, None, 1e9 + 3e-3),
             (5.0, 1.0, 1e9 + 2e-3), (5.0, 2.0, 1e9 + 5e-3), (5.0, 3.0, 1e9 + 4e-3)]
-    df = spark.createDataFrame(rows, "a double, b double, c double")
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
     got = _corr(df, ["a", "b", "c"])
     assert got[("a", "b")] is None and got[("b", "a")] is None
-    want = pd.DataFrame(rows, columns=["a", "b", "c"]).astype(float).corr()
-    assert math.isclose(got[("a", "c")], want.loc["a", "c"], rel_tol=1e-6)
-    assert math.isclose(got[("b", "c")], want.loc["b", "c"], rel_tol=1e-6)
+    # Twelve significant digits vary in c: compare with exact decimal arithmetic.
+    assert math.isclose(got[("a", "c")], exact_corr([r[0] for r in rows], [r[2] for r in rows]), rel_tol=1e-12)
+    shared = [r for r in rows if r[1] is not None]
+    assert math.isclose(got[("b", "c")], exact_corr([r[1] for r in shared], [r[2] for r in shared]),
+                        rel_tol=1e-12)
+
+
+def exact_corr(xs, ys):
+    getcontext().prec = 60
+    a, b = [Decimal(x) for x in xs], [Decimal(y) for y in ys]
+    ma, mb = sum(a) / len(a), sum(b) / len(b)
+    cov = sum((x - ma) * (y - mb) for x, y in zip(a, b))
+    return float(cov / (sum((x - ma) ** 2 for x in a) * sum((y - mb) ** 2 for y in b)).sqrt())
