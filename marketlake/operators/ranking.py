@@ -76,6 +76,8 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                                                  F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    numbered = ordered.join(offsets.select("_part", *keys, "_first", "_offset"), ["_part", *keys])
+    # One row per (task, key) run of the sorted data: at most tasks + keys rows,
+    # so the offsets are broadcast to the numbered rows.
+    numbered = ordered.join(F.broadcast(offsets.select("_part", *keys, "_first", "_offset")), ["_part", *keys])
     return numbered.withColumn(pos_col, F.col("_offset") + F.col("_row") - F.col("_first")).drop(
         "_part", "_row", "_first", "_offset")
