@@ -194,3 +194,47 @@ def latest_from_lake(spark: SparkSession, path: str, series: list[str] | None =
     for more in found[1:]:
         out = out.unionByName(more)
     return out.select(*LOAD_COLUMNS)
+
+
+# DuckDB statements of what the jobs above return, over the tables registered
+# as views under their names; the tests compare each job with its statement.
+
+OBSERVATION_VALIDATION_SQL = """
+WITH docs AS (SELECT DISTINCT o.*, i.shape
+              FROM observations AS o LEFT JOIN instruments AS i ON i.collection = o.collection),
+checked AS (
+    SELECT collection, _id,
+           CASE WHEN shape IS NULL THEN 'unknown_collection'
+                WHEN date IS NULL THEN 'no_date'
+                WHEN (shape IN ('ohlcv', 'ohlc') AND (coalesce(isnan(open), false) OR coalesce(isnan(high), false)
+                                                      OR coalesce(isnan(low), false) OR coalesce(isnan(close), false)))
+                     OR (shape = 'ohlcv' AND coalesce(isnan(volume), false))
+                     OR (shape IN ('fx', 'policy') AND coalesce(isnan(rate), false)) THEN 'nan_value'
+                WHEN (shape IN ('ohlcv', 'ohlc') AND (coalesce(open <= 0, false) OR coalesce(high <= 0, false)
+                                                      OR coalesce(low <= 0, false) OR coalesce(close <= 0, false)))
+                     OR (shape = 'fx' AND coalesce(rate <= 0, false))
+                     OR (shape = 'policy' AND coalesce(rate < 0, false)) THEN 'non_positive_price'
+                WHEN shape IN ('ohlcv', 'ohlc') AND coalesce(high < low, false) THEN 'high_below_low'
+           END AS reason
+    FROM docs)
+SELECT collection, _id, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+OBSERVATION_LOAD_SQL = """
+WITH docs AS (SELECT DISTINCT o.*, i.category, i.shape
+              FROM observations AS o LEFT JOIN instruments AS i ON i.collection = o.collection)
+SELECT lower(collection) AS series, category, shape, _id, date,
+       CAST(timezone('UTC', date) AS DATE) AS day, CAST(year(timezone('UTC', date)) AS INTEGER) AS year,
+       CASE WHEN (shape IN ('ohlcv', 'ohlc') OR shape IS NULL) AND NOT isnan(open) THEN open END AS open,
+       CASE WHEN (shape IN ('ohlcv', 'ohlc') OR shape IS NULL) AND NOT isnan(high) THEN high END AS high,
+       CASE WHEN (shape IN ('ohlcv', 'ohlc') OR shape IS NULL) AND NOT isnan(low) THEN low END AS low,
+       CASE WHEN (shape IN ('ohlcv', 'ohlc') OR shape IS NULL) AND NOT isnan(close) THEN close END AS close,
+       CASE WHEN (shape = 'ohlcv' OR shape IS NULL) AND NOT isnan(volume) THEN volume END AS volume,
+       CASE WHEN (shape IN ('fx', 'policy') OR shape IS NULL) AND NOT isnan(rate) THEN rate END AS rate,
+       CASE WHEN shape = 'fx' OR shape IS NULL THEN unit_name END AS unit_name,
+       CASE WHEN shape = 'policy' OR shape IS NULL THEN type END AS type,
+       CASE WHEN shape = 'policy' OR shape IS NULL THEN country END AS country,
+       CASE WHEN shape = 'policy' OR shape IS NULL THEN source END AS source,
+       CASE WHEN shape = 'policy' OR shape IS NULL THEN series_id END AS series_id
+FROM docs
+"""

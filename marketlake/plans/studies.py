@@ -199,3 +199,30 @@ def report_roundtrip(spark: SparkSession, folder: str, output: str | None = None
     write_report(summary, f"{root}/summary_parquet")
     return write_report(summary, f"{root}/summary_csv", fmt="csv")
 
+
+
+# DuckDB statements of what the jobs above return, over the tables registered
+# as views under their names; the tests compare each job with its statement.
+
+TRAILING_WINDOW_SQL = """
+SELECT date, usd, jpy, eur, cny FROM exchange_daily
+WHERE date >= (SELECT max(date) FROM exchange_daily) - INTERVAL 365 DAY
+"""
+
+DATE_ALIGNMENT_SQL = """
+SELECT e.date, e.usd, e.jpy, e.eur, e.cny, c.gold, c.silver, c.copper, c.crude_oil, c.brent_oil
+FROM exchange_daily AS e JOIN commodities_daily AS c ON e.date = c.date
+"""
+
+RECENT_MERGE_SQL = """
+WITH fx AS (SELECT date, usd, jpy, eur, cny FROM exchange_daily
+            ORDER BY date DESC NULLS FIRST, usd DESC NULLS LAST, jpy DESC NULLS LAST, eur DESC NULLS LAST,
+                     cny DESC NULLS LAST
+            LIMIT 30),
+cm AS (SELECT date, gold, silver, copper, crude_oil, brent_oil FROM commodities_daily
+       ORDER BY date DESC NULLS FIRST, gold DESC NULLS LAST, silver DESC NULLS LAST, copper DESC NULLS LAST,
+                crude_oil DESC NULLS LAST, brent_oil DESC NULLS LAST
+       LIMIT 30)
+SELECT fx.date, fx.usd, fx.jpy, fx.eur, fx.cny, cm.gold, cm.silver, cm.copper, cm.crude_oil, cm.brent_oil
+FROM fx JOIN cm ON fx.date IS NOT DISTINCT FROM cm.date
+"""

@@ -188,3 +188,26 @@ def dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "dashboard_stream")
     return dashboard_stream_job(spark, folder, read_catalogue(spark, folder), root, OBSERVATION_FILES)
 
+
+
+# DuckDB statements of what the streams above return once every document has
+# arrived, over the tables registered as views under their names; the tests
+# compare each stream with its statement.
+
+DEDUP_STREAM_SQL = """
+SELECT DISTINCT collection, _id, date, open, high, low, close, volume, rate, unit_name, type, country,
+       source, series_id
+FROM observations
+"""
+
+LATEST_PER_SERIES_STREAM_SQL = """
+SELECT series, _id, date,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(rate) THEN NULL ELSE rate END AS rate,
+       unit_name
+FROM (SELECT lower(collection) AS series, *,
+             row_number() OVER (PARTITION BY lower(collection)
+                                ORDER BY date DESC NULLS LAST, _id DESC) AS rn
+      FROM observations) AS t
+WHERE rn = 1
+"""

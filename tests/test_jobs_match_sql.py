@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import dashboard, documents, lake, statistics
+from marketlake.plans import dashboard, documents, lake, statistics, studies
 from marketlake.streaming import jobs as streams
 
 from conftest import assert_same_rows, duck_rows, folder, spark_rows
@@ -38,6 +38,14 @@ CASES = {
     "interest_rate_wide_view": (statistics.interest_rate_wide_view, statistics.INTEREST_RATE_WIDE_VIEW_SQL),
     "observation_upsert": (lake.observation_upsert, documents.DAILY_LATEST_SQL),
     "daily_latest_stream": (streams.daily_latest_stream, documents.DAILY_LATEST_SQL),
+    "dedup_stream": (streams.dedup_stream, streams.DEDUP_STREAM_SQL),
+    "latest_per_series_stream": (streams.latest_per_series_stream, streams.LATEST_PER_SERIES_STREAM_SQL),
+    "observation_validation": (lake.observation_validation, lake.OBSERVATION_VALIDATION_SQL),
+    "validation_stream": (streams.validation_stream, lake.OBSERVATION_VALIDATION_SQL),
+    "observation_load": (lake.observation_load, lake.OBSERVATION_LOAD_SQL),
+    "trailing_window": (studies.trailing_window, studies.TRAILING_WINDOW_SQL),
+    "date_alignment": (studies.date_alignment, studies.DATE_ALIGNMENT_SQL),
+    "recent_merge": (studies.recent_merge, studies.RECENT_MERGE_SQL),
 }
 
 # Correlations come from different summation orders in the two engines.
