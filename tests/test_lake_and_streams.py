@@ -123,12 +123,17 @@ def test_streams_survive_a_restart_and_equal_the_batch_jobs(spark):
     assert_same_rows(spark_rows(quarantine), spark_rows(want_q))
 
 
-def test_snapshot_and_dashboard_streams_equal_the_batch_jobs(spark):
+def test_snapshot_and_dashboard_streams_resume_and_equal_the_batch_jobs(spark):
     src = _split_source(spark, "odd", pieces=3)
-    stream_dir = _arrive(src, ["b1", "b2", "b3"])
+    stream_dir = _arrive(src, ["b1", "b2"])
     cat = read_catalogue(spark, folder("odd"))
-    snap = jobs.snapshot_stream_job(spark, stream_dir, cat, _new_dir())
-    board = jobs.dashboard_stream_job(spark, stream_dir, cat, _new_dir())
+    snap_root, board_root = _new_dir(), _new_dir()
+    jobs.snapshot_stream_job(spark, stream_dir, cat, snap_root)
+    jobs.dashboard_stream_job(spark, stream_dir, cat, board_root)
+    # The jobs stop, the last file arrives, and both resume from their checkpoints.
+    _arrive(src, ["b3"])
+    snap = jobs.snapshot_stream_job(spark, stream_dir, cat, snap_root)
+    board = jobs.dashboard_stream_job(spark, stream_dir, cat, board_root)
     assert snap.collect() == dashboard.latest_snapshot(spark, folder("odd")).collect()
     assert_same_rows(spark_rows(board), spark_rows(dashboard.dashboard_table(spark, folder("odd"))))
 
