@@ -40,10 +40,20 @@ LATEST_COLUMNS = ("series", "_id", "date", "open", "high", "low", "close", "volu
                   "type", "country", "source", "series_id")
 
 
+FILES_PER_BATCH_CONF = "marketlake.streaming.filesPerBatch"
+
+
 def observation_stream(spark: SparkSession, source: str, pattern: str | None = None,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Documents arriving as Parquet files in the folder ``source``, optionally
-    only the files whose names match ``pattern``."""
+    only the files whose names match ``pattern``.
+
+    A micro-batch takes at most ``files_per_batch`` new files (by default the
+    session setting ``marketlake.streaming.filesPerBatch``, else 1), which also
+    bounds how many copies of one document a batch can hold.
+    """
+    if files_per_batch is None:
+        files_per_batch = int(spark.conf.get(FILES_PER_BATCH_CONF, "1"))
     reader = spark.readStream.schema(OBSERVATION_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
