@@ -101,11 +101,14 @@ def with_number_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         x = F.col(f"{p}_x")
         df = _with(df, **{f"{p}_a": F.abs(x)})
         a = F.col(f"{p}_a")
-        df = _with(df, **{f"{p}_java": a.cast(T.StringType()),
-                          f"{p}_d15": F.format_string("%.14e", a),
-                          f"{p}_d16": F.format_string("%.15e", a)})
-        java, d15, d16 = F.col(f"{p}_java"), F.col(f"{p}_d15"), F.col(f"{p}_d16")
-        long_text = F.length(F.regexp_replace(java, "[^0-9]", "")) >= 16
+        df = _with(df, **{f"{p}_java": a.cast(T.StringType())})
+        java = F.col(f"{p}_java")
+        df = _with(df, **{f"{p}_long": F.length(F.regexp_replace(java, "[^0-9]", "")) >= 16})
+        long_text = F.col(f"{p}_long")
+        # The shorter candidates are formatted only for long texts.
+        df = _with(df, **{f"{p}_d15": F.when(long_text, F.format_string("%.14e", a)),
+                          f"{p}_d16": F.when(long_text, F.format_string("%.15e", a))})
+        d15, d16 = F.col(f"{p}_d15"), F.col(f"{p}_d16")
         df = _with(df, **{f"{p}_s": F.when(long_text & (d15.try_cast(T.DoubleType()) == a), d15)
                           .when(long_text & (d16.try_cast(T.DoubleType()) == a), d16)
                           .otherwise(java)})
