@@ -87,7 +87,11 @@ def catalogue_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_pairs_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation and shared-day count of every pair of series."""
-    return stats.all_pairs_correlation(values_of(spark, folder))
+    obs = read_observations(spark, folder)
+    # The number of series sets the block count; the collection column alone answers it.
+    n_keys = obs.select(F.lower("collection")).distinct().count()
+    values = daily.daily_values(obs, read_instruments(spark, folder))
+    return stats.all_pairs_correlation(values, n_keys=n_keys)
 
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:

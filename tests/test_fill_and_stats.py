@@ -139,3 +139,22 @@ def exact_corr(xs, ys):
     ma, mb = sum(a) / len(a), sum(b) / len(b)
     cov = sum((x - ma) * (y - mb) for x, y in zip(a, b))
     return float(cov / (sum((x - ma) ** 2 for x in a) * sum((y - mb) ** 2 for y in b)).sqrt())
+
+
+def test_blocked_pairs_equal_one_block(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for s in range(12):
+        for d in range(60):
+            if rng.random() < 0.7:
+                v = float(rng.normal(100 + s, 5)) if s != 3 else 7.0
+                rows.append((f"s{s:02d}", d, v))
+    df = spark.createDataFrame(rows, "series string, day int, value double")
+    one = {(r.series_a, r.series_b): (r.pairs, r.corr) for r in stats.all_pairs_correlation(df).collect()}
+    blocked = {(r.series_a, r.series_b): (r.pairs, r.corr)
+               for r in stats.all_pairs_correlation(df, block_size=4).collect()}
+    assert set(one) == set(blocked) and len(one) == 66
+    for k, (pairs, corr) in one.items():
+        assert blocked[k][0] == pairs
+        assert (corr is None and blocked[k][1] is None) or math.isclose(corr, blocked[k][1], rel_tol=1e-12)
+    assert all(one[k][1] is None for k in one if "s03" in k)
