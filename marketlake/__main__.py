@@ -1,7 +1,7 @@
 """Run one job from the command line and store its result.
 
     python -m marketlake JOB FOLDER OUTPUT [--format parquet|csv|json] [--overwrite]
-    spark-submit --py-files marketlake.zip -m marketlake ...
+    spark-submit --py-files marketlake.zip marketlake/__main__.py JOB FOLDER OUTPUT
 
 FOLDER holds the tables; OUTPUT receives the job's result. Without
 ``--overwrite`` an existing OUTPUT is an error. The session is taken from
