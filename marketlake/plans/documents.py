@@ -60,11 +60,14 @@ def trailing_observations(observations: DataFrame, days: int = TRAILING_DAYS, an
     empty result.
     """
     if anchor is None:
-        anchor = observations.agg(F.max("date").alias("m")).first()["m"]
-        if anchor is None:
+        # Microseconds since the epoch: no time zone takes part in the round trip.
+        newest = observations.agg(F.max(F.unix_micros("date")).alias("m")).first()["m"]
+        if newest is None:
             return docs.distinct_documents(observations.where(F.lit(False)))
-    bound = anchor - timedelta(days=days)
-    kept = observations.where(F.col("date") >= F.lit(bound))
+        bound = F.timestamp_micros(F.lit(newest - days * 86_400_000_000))
+    else:
+        bound = F.lit(anchor - timedelta(days=days))
+    kept = observations.where(F.col("date") >= bound)
     return docs.distinct_documents(kept)
 
 
