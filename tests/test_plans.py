@@ -43,3 +43,25 @@ def test_scans_are_pruned_and_filters_pushed(spark):
 def test_latest_rows_are_cut_before_the_shuffle(spark):
     plan = plan_text(documents.latest_per_series(spark, folder("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_python_tasks_do_not_need_this_package_installed(tmp_path):
+    """Python workers start without the package on their path (only the driver
+    has it); the per-task correlation code must still run."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from marketlake.session import local_session\n"
+        "from marketlake.plans import statistics\n"
+        "spark = local_session(cores=2, shuffle_partitions=2, checkpoint_dir=%r)\n"
+        "print(statistics.all_pairs_correlation(spark, %r).count())\n"
+    ) % (repo, str(tmp_path / "work"), folder("sf0.001"))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True,
+                          text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert int(done.stdout.strip().splitlines()[-1]) > 0
