@@ -11,9 +11,9 @@
   projection steps, so no intermediate expression is repeated inside another.
 * ``day_text``  the yyyy-MM-dd day of an instant in UTC, '' when missing.
 
-The exact rounding splits ``a * 100`` into the rounded product and its exact
-error term (Veltkamp splitting with 2^27 + 1, then Dekker's two-product), which is
-exact for ``a * 100 < 2^52`` (prices below about 4.5e13).
+The exact rounding takes off the whole part, which is exact, and splits the rest
+times 100 into the rounded product and its exact error term (Veltkamp splitting with
+2^27 + 1, then Dekker's two-product).
 """
 
 from __future__ import annotations
@@ -25,29 +25,51 @@ from pyspark.sql import types as T
 from marketlake.functions.values import nan_to_null, utc_day
 
 _SPLITTER = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
-_EXACT_LIMIT = 2.0 ** 52
+_GROUP = 1_000_000_000
+_LEAST_NORMAL = 2.2250738585072014e-308
 
 
 def two_decimal_text(c: str | Column) -> Column:
     """Two-decimal text of a double, rounding its exact value; NULL and NaN give NULL."""
     x = nan_to_null(c)
     a = F.abs(x)
-    p = a * F.lit(100.0)
-    s = a * F.lit(_SPLITTER)
-    hi = s - (s - a)
-    err = (hi * F.lit(100.0) - p) + (a - hi) * F.lit(100.0)
-    whole = F.floor(F.when(p < F.lit(_EXACT_LIMIT), p))
-    frac = p - whole
-    up = (frac > F.lit(0.5)) | ((frac == F.lit(0.5)) & (err >= F.lit(0.0)))
-    cents = whole + F.when(up, F.lit(1)).otherwise(F.lit(0))
+    part = a % F.lit(1.0)  # exact, and so is what is left
+    whole = a - part
+    p = part * F.lit(100.0)
+    s = part * F.lit(_SPLITTER)
+    hi = s - (s - part)
+    err = (hi * F.lit(100.0) - p) + (part - hi) * F.lit(100.0)
+    rest = p % F.lit(1.0)
+    up = (rest > F.lit(0.5)) | ((rest == F.lit(0.5)) & (err >= F.lit(0.0)))
+    cents = (p - rest + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))).cast(T.IntegerType())
+    carried = whole + F.when(cents == 100, F.lit(1.0)).otherwise(F.lit(0.0))
+    text = F.concat(_whole_text(carried), F.lit("."), F.lpad((cents % 100).cast(T.StringType()), 2, "0"))
     sign = F.when(x < F.lit(0.0), F.lit("-")).otherwise(F.lit(""))
-    text = F.concat(sign, (cents / 100).cast(T.LongType()).cast(T.StringType()), F.lit("."),
-                    F.lpad(F.pmod(cents, F.lit(100)).cast(T.StringType()), 2, "0"))
-    # Beyond the exact range every double is a multiple of 1/128 or coarser;
-    # Java's rounding of its decimal text is used there.
-    return (F.when(x.isNull(), F.lit(None).cast(T.StringType()))
-            .when(p < F.lit(_EXACT_LIMIT), text)
-            .otherwise(F.format_string("%.2f", x)))
+    return F.when(x.isNotNull(), F.concat(sign, F.when(a == F.lit(float("inf")), F.lit("Infinity")).otherwise(text)))
+
+
+def _whole_text(a: Column) -> Column:
+    """All digits of a whole, non-negative double. Beyond 2^62 it is a smaller whole number
+    times a power of two, multiplied out in groups of nine digits, lowest first."""
+    power = F.greatest(F.lit(0), F.floor(F.log2(a)) - 60)
+    start = (a / F.pow(F.lit(2.0), power)).cast("long")
+
+    def times(groups: Column, step: Column) -> Column:
+        factor = F.pow(F.lit(2.0), F.least(F.lit(29), power - 29 * step)).cast("long")
+
+        def add(acc: Column, group: Column) -> Column:
+            value = group * factor + acc["carry"]
+            low = value % _GROUP
+            return F.struct(F.round((value - low) / _GROUP).cast("long").alias("carry"), F.array_append(acc["out"], low).alias("out"))
+
+        return F.aggregate(groups, F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<long>").alias("out")), add,
+                           lambda acc: F.array_append(acc["out"], acc["carry"]))
+
+    high = F.round((start - start % _GROUP) / _GROUP).cast("long")
+    first = F.array(start % _GROUP, high % _GROUP, F.round((high - high % _GROUP) / _GROUP).cast("long"))
+    groups = F.aggregate(F.sequence(F.lit(0).cast("long"), F.floor(power / 29)), first, times)
+    long_text = F.array_join(F.transform(F.reverse(groups), lambda g: F.lpad(g.cast("string"), 9, "0")), "")
+    return F.when(a < F.lit(2.0 ** 62), a.cast("long").cast("string")).otherwise(F.regexp_replace(long_text, "^0+", ""))
 
 
 def day_text(ts: str | Column) -> Column:
@@ -109,7 +131,11 @@ def with_number_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         df = _with(df, **{f"{p}_d15": F.when(long_text, F.format_string("%.14e", a)),
                           f"{p}_d16": F.when(long_text, F.format_string("%.15e", a))})
         d15, d16 = F.col(f"{p}_d15"), F.col(f"{p}_d16")
-        df = _with(df, **{f"{p}_s": F.when(long_text & (d15.try_cast(T.DoubleType()) == a), d15)
+        # Below the normal range Java's text can be longer than needed, whatever its length.
+        tiny = [F.format_string(f"%.{k}e", a) for k in range(15)]
+        shortest = F.coalesce(*[F.when(t.try_cast(T.DoubleType()) == a, t) for t in tiny], java)
+        df = _with(df, **{f"{p}_s": F.when((a > 0) & (a < F.lit(_LEAST_NORMAL)), shortest)
+                          .when(long_text & (d15.try_cast(T.DoubleType()) == a), d15)
                           .when(long_text & (d16.try_cast(T.DoubleType()) == a), d16)
                           .otherwise(java)})
         df = _digits_and_point(df, f"{p}_s", p)
@@ -130,5 +156,6 @@ def with_number_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         sign = F.when(x < F.lit(0.0), F.lit("-")).otherwise(F.lit(""))
         df = _with(df, **{target: F.when(x.isNull(), F.lit(None).cast(T.StringType()))
                           .when(a == F.lit(0.0), F.lit("0"))
+                          .when(a == F.lit(float("inf")), F.concat(sign, F.lit("Infinity")))
                           .otherwise(F.concat(sign, plain))})
     return df.drop(*[c for c in df.columns if any(c.startswith(p + "_") for p in helpers)])

@@ -1,6 +1,6 @@
 """Ranking operators: latest row per key, newest N per key, row positions.
 
-Latest and newest-N use ``row_number``/``dense_rank`` with a limit filter, which
+Latest and newest-N use ``row_number`` with a limit filter, which
 Spark plans as a partial ``WindowGroupLimit`` before the shuffle: each task keeps
 at most N rows per key, so a key holding a large share of the data never reaches
 one task whole.
@@ -45,14 +45,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                   rank_col: str = "rank") -> DataFrame:
-    """The first ``n`` distinct rows per key, ranked 1..n.
+    """The first ``n`` distinct rows per key, ranked 1..n in ``order``.
 
-    Rows tied on every order column are copies of one another: ``dense_rank``
-    gives copies one rank, and one copy per rank is kept.
+    Copies are dropped before the ranking, so a row repeated many times doesn't fill the cut
+    of every task with itself.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = df.withColumn(rank_col, F.dense_rank().over(w)).where(F.col(rank_col) <= n)
-    return ranked.dropDuplicates([*keys, rank_col])
+    return df.distinct().withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
 def newest_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
@@ -76,8 +75,7 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                                                  F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    # One row per (task, key) run of the sorted data: at most tasks + keys rows,
-    # so the offsets are broadcast to the numbered rows.
-    numbered = ordered.join(F.broadcast(offsets.select("_part", *keys, "_first", "_offset")), ["_part", *keys])
+    # One row per (task, key) run of the sorted data; Spark broadcasts them if they are few.
+    numbered = ordered.join(offsets.select("_part", *keys, "_first", "_offset"), ["_part", *keys])
     return numbered.withColumn(pos_col, F.col("_offset") + F.col("_row") - F.col("_first")).drop(
         "_part", "_row", "_first", "_offset")

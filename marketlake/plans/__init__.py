@@ -1,66 +1 @@
-"""End-to-end jobs: each is a function of (session, folder of tables) returning a DataFrame.
-
-``JOBS`` names every job for the command-line runner (``python -m marketlake``).
-"""
-
-from __future__ import annotations
-
-from marketlake.plans import dashboard, documents, lake, statistics, studies
-from marketlake.streaming import jobs as streams
-
-JOBS = {
-    "typed_series_scan": documents.typed_series_scan,
-    "latest_per_series": documents.latest_per_series,
-    "newest_rows_per_series": documents.newest_rows_per_series,
-    "row_positions": documents.row_positions,
-    "trailing_year_observations": documents.trailing_year_observations,
-    "daily_latest": documents.daily_latest,
-    "linear_fill_series": documents.linear_fill_series,
-    "price_text": documents.price_text,
-    "day_text": documents.day_text,
-    "number_text": documents.number_text,
-    "quote_projection": dashboard.quote_projection,
-    "latest_snapshot": dashboard.latest_snapshot,
-    "snapshot_json": dashboard.snapshot_json,
-    "dashboard_table": dashboard.dashboard_table,
-    "section_headers": dashboard.section_headers,
-    "snapshot_as_of": dashboard.snapshot_as_of,
-    "catalogue_coverage": dashboard.catalogue_coverage,
-    "series_coverage": dashboard.series_coverage,
-    "approx_distinct_days": dashboard.approx_distinct_days,
-    "exchange_wide_view": statistics.exchange_wide_view,
-    "stock_wide_view": statistics.stock_wide_view,
-    "grains_wide_view": statistics.grains_wide_view,
-    "commodities_wide_view": statistics.commodities_wide_view,
-    "commodities_index_wide_view": statistics.commodities_index_wide_view,
-    "interest_rate_wide_view": statistics.interest_rate_wide_view,
-    "catalogue_correlation": statistics.catalogue_correlation,
-    "all_pairs_correlation": statistics.all_pairs_correlation,
-    "series_summary": statistics.series_summary,
-    "approx_series_quartiles": statistics.approx_series_quartiles,
-    "series_histograms": statistics.series_histograms,
-    "latest_as_of_each_day": statistics.latest_as_of_each_day,
-    "year_study_from_observations": statistics.year_study_from_observations,
-    "observation_load": lake.observation_load,
-    "observation_upsert": lake.observation_upsert,
-    "observation_validation": lake.observation_validation,
-    "dedup_stream": streams.dedup_stream,
-    "daily_latest_stream": streams.daily_latest_stream,
-    "latest_per_series_stream": streams.latest_per_series_stream,
-    "validation_stream": streams.validation_stream,
-    "snapshot_stream": streams.snapshot_stream,
-    "dashboard_stream": streams.dashboard_stream,
-    "table_tails": studies.table_tails,
-    "trailing_window": studies.trailing_window,
-    "date_alignment": studies.date_alignment,
-    "recent_merge": studies.recent_merge,
-    "linear_fill": studies.linear_fill,
-    "year_correlation": studies.year_correlation,
-    "year_summary": studies.year_summary,
-    "recent_correlation": studies.recent_correlation,
-    "line_series": studies.line_series,
-    "scatter_pairs": studies.scatter_pairs,
-    "histograms": studies.histograms,
-    "heatmap_cells": studies.heatmap_cells,
-    "report_roundtrip": studies.report_roundtrip,
-}
+"""End-to-end jobs: each is a function of (session, folder of tables) returning a DataFrame."""

@@ -36,7 +36,7 @@ def latest_per_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def newest_rows_per_series(spark: SparkSession, folder: str, n: int = NEWEST_ROWS) -> DataFrame:
     """The ``n`` newest distinct documents per series, undated first, ranked 1..n."""
-    obs = read_observations(spark, folder).withColumn("series", series_key())
+    obs = read_observations(spark, folder).select(series_key().alias("series"), "_id", "date", "close", "rate")
     top = ranking.top_n_per_key(obs, ["series"], ranking.undated_first(), n)
     return top.select("series", F.col("rank").cast("int").alias("rank"), "_id", "date",
                       nan_to_null("close").alias("close"), nan_to_null("rate").alias("rate"))
@@ -107,9 +107,9 @@ def _distinct_texts(spark: SparkSession, folder: str, columns: list[str]) -> Dat
 
 def price_text(spark: SparkSession, folder: str) -> DataFrame:
     """Two-decimal text of open, high, low and close of every bar document."""
-    obs = _distinct_texts(spark, folder, ["open", "high", "low", "close"])
+    obs = read_observations(spark, folder).select("collection", "_id", "open", "high", "low", "close")
     bars = read_instruments(spark, folder).where(F.col("shape").isin("ohlcv", "ohlc")).select("collection")
-    obs = obs.join(bars, "collection", "left_semi")
+    obs = docs.distinct_documents(obs.join(bars, "collection", "left_semi"))
     return obs.select("collection", "_id", *[two_decimal_text(c).alias(f"{c}_text")
                                               for c in ("open", "high", "low", "close")])
 

@@ -49,7 +49,7 @@ def _written_view(spark: SparkSession, folder: str, category: str, output: str |
     return write_report(view, output or new_work_dir(spark, f"{category}_wide_view"))
 
 
-def exchange_wide_view(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def currency_wide_view(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Currencies of the document table as a wide daily table, written and read back."""
     return _written_view(spark, folder, "exchange", output)
 
@@ -87,11 +87,9 @@ def catalogue_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_pairs_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation and shared-day count of every pair of series."""
-    obs = read_observations(spark, folder)
-    # The number of series sets the block count; the collection column alone answers it.
-    n_keys = obs.select(F.lower("collection")).distinct().count()
-    values = daily.daily_values(obs, read_instruments(spark, folder))
-    return stats.all_pairs_correlation(values, n_keys=n_keys)
+    instruments = read_instruments(spark, folder)
+    # A series has values only if its collection is registered, so the registry bounds their number.
+    return stats.all_pairs_correlation(daily.daily_values(read_observations(spark, folder), instruments), keys=instruments.count())
 
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +205,7 @@ def wide_view_sql(columns: list[str]) -> str:
             + f"SELECT day AS date, {cells} FROM vals WHERE series IN ({quoted}) GROUP BY day")
 
 
-EXCHANGE_WIDE_VIEW_SQL = wide_view_sql(["usd", "jpy", "eur", "cny"])
+CURRENCY_WIDE_VIEW_SQL = wide_view_sql(["usd", "jpy", "eur", "cny"])
 STOCK_WIDE_VIEW_SQL = wide_view_sql(["sp500", "dow_jones", "nasdaq", "kospi", "kosdaq"])
 GRAINS_WIDE_VIEW_SQL = wide_view_sql(["rice", "wheat", "corn", "coffee", "sugar"])
 COMMODITIES_WIDE_VIEW_SQL = wide_view_sql(["gold", "silver", "copper", "crude_oil", "brent_oil"])

@@ -44,10 +44,10 @@ def newest_rows(df: DataFrame, n: int, date: str = "date") -> DataFrame:
     return df.orderBy(*newest_first(df, date)).limit(n)
 
 
-def trailing_window_frame(exchange: DataFrame, days: int = 365) -> DataFrame:
-    """Rows of ``exchange`` dated within ``days`` of its newest date, inclusive."""
-    anchor = exchange.select(F.max("date")).scalar()
-    return exchange.where(F.col("date") >= F.date_sub(anchor, days))
+def trailing_window_frame(table: DataFrame, days: int = 365) -> DataFrame:
+    """Rows of ``table`` dated within ``days`` of its newest date, inclusive."""
+    anchor = table.select(F.max("date")).scalar()
+    return table.where(F.col("date") >= F.date_sub(anchor, days))
 
 
 def trailing_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +120,9 @@ def line_series(spark: SparkSession, folder: str) -> DataFrame:
     """(chart, series, date, value) of the four line charts, NULL values included."""
     year = year_frame(spark, folder)
     fx, cm = recent_sides(spark, folder)
-    return (_line(year, "exchange_rates", STUDY_CURRENCIES)
+    return (_line(year, "currency_rates", STUDY_CURRENCIES)
             .unionByName(_line(year, "metal_prices", STUDY_METALS))
-            .unionByName(_line(fx, "exchange_recent", RECENT_CURRENCIES))
+            .unionByName(_line(fx, "currencies_recent", RECENT_CURRENCIES))
             .unionByName(_line(cm, "commodities_recent", RECENT_COMMODITIES)))
 
 
@@ -161,7 +161,8 @@ def tail_of(df: DataFrame, table: str, n: int = TAIL_ROWS) -> DataFrame:
     """The ``n`` newest rows of one wide table in long form, oldest first."""
     tail = newest_rows(df, n)
     # The window spans the n rows of the tail only.
-    pos = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])) - 1
+    oldest_first = [F.col("date").asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in value_columns(df)]]
+    pos = F.row_number().over(Window.orderBy(*oldest_first)) - 1
     return (tail.withColumn("pos", pos)
             .unpivot(["pos", "date"], value_columns(df), "series", "value")
             .select(F.lit(table).alias("table"), F.col("pos").cast("int").alias("pos"), "date", "series",

@@ -47,16 +47,7 @@ def typed_series_scan(observations: DataFrame, instruments: DataFrame) -> DataFr
 
 
 def distinct_documents(observations: DataFrame) -> DataFrame:
-    """One row per document (collection, _id): repeated copies are equal, so any
-    copy stands for all. The aggregation combines copies map-side first, so a hot
-    group of copies never reaches one task whole."""
-    return observations.dropDuplicates(["collection", "_id"])
-
-
-def with_series(observations: DataFrame) -> DataFrame:
-    return observations.withColumn("series", series_key())
-
-
-def nan_free(df: DataFrame, fields=DOUBLE_FIELDS) -> DataFrame:
-    """Replace NaN by NULL in the given double columns."""
-    return df.select(*[nan_to_null(c).alias(c) if c in fields else F.col(c) for c in df.columns])
+    """One row per document: copies of a document are equal in every column, so plain
+    distinct rows are distinct documents. That aggregates by hash, without sorting, and
+    combines copies map-side first, so a hot group of copies never reaches one task whole."""
+    return observations.distinct()

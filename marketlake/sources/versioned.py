@@ -2,15 +2,14 @@
 
 A table at ``path`` is a set of version folders under ``path/data`` and a
 commit log under ``path/_commits``, one entry per committed batch:
-``(batch_id, folder, parts)``. A version is written first and committed after,
+``(batch_id, folder, parts, schema)``. A version is written first and committed after,
 so a failed attempt is never visible; every attempt writes its own folder, so
 nothing is ever overwritten or removed.
 
 * Unpartitioned tables: the current content is the newest committed version.
 * Partitioned tables: a version holds complete partitions; each partition's
-  current content comes from the newest commit that wrote it. The partitions to
-  read are selected by a filter on partition columns, so only they are listed
-  and scanned.
+  current content comes from the newest commit that wrote it, and only the
+  folders of the partitions asked for are listed and scanned.
 
 Committing a batch id that is already in the log does nothing, which makes
 replayed batches harmless. Old versions stay until the table is copied to a
@@ -19,22 +18,27 @@ new path (``current(...)`` written elsewhere).
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-COMMIT_SCHEMA = "batch_id bigint, folder string, parts array<string>"
+COMMIT_SCHEMA = "batch_id bigint, folder string, parts array<string>, schema string"
 
 
 def commits(spark: SparkSession, path: str) -> list[Row]:
-    """Committed versions of the table, oldest first."""
+    """Committed versions of the table, oldest first; of several commits of a batch, the first by folder."""
     try:
-        log = spark.read.parquet(f"{path}/_commits")
-    except AnalysisException:
+        # Every attempt has a folder of its own; one that died while it was written holds no rows.
+        log = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{path}/_commits").collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
-    return sorted(log.select("batch_id", "folder", "parts").collect(), key=lambda r: r["batch_id"])
+    first = {r["batch_id"]: r for r in sorted(log, key=lambda r: r["folder"], reverse=True)}
+    return [first[k] for k in sorted(first)]
 
 
 def committed_ids(spark: SparkSession, path: str) -> set[int]:
@@ -61,8 +65,8 @@ def commit(spark: SparkSession, path: str, batch_id: int, df: DataFrame,
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
     writer.parquet(folder)
-    entry = spark.createDataFrame([(int(batch_id), folder, list(parts or []))], COMMIT_SCHEMA)
-    entry.write.mode("errorifexists").parquet(f"{path}/_commits/batch={int(batch_id)}")
+    entry = spark.createDataFrame([(int(batch_id), folder, list(parts or []), df.schema.json())], COMMIT_SCHEMA)
+    entry.write.mode("errorifexists").parquet(f"{path}/_commits/{name}")
     return True
 
 
@@ -77,25 +81,22 @@ def current(spark: SparkSession, path: str, partition_by: str | None = None,
     if not log:
         return None
     if partition_by is None:
-        return spark.read.parquet(log[-1]["folder"])
-    owner: dict[str, str] = {}
-    for entry in log:
-        for part in entry["parts"]:
-            owner[part] = entry["folder"].rsplit("version=", 1)[1]
+        return _read(spark, path, log[-1:], [log[-1]["folder"]])
+    owner = {part: entry["folder"] for entry in log for part in entry["parts"]}
     wanted = sorted(owner if only is None else set(only) & set(owner))
     if not wanted:
         return None
-    table = spark.read.option("basePath", f"{path}/data").parquet(f"{path}/data")
-    keys = [f"{owner[p]}|{p}" for p in wanted]
-    kept = table.where(F.concat_ws("|", F.col("version"), F.col(partition_by)).isin(*keys))
-    return kept.drop("version")
+    return _read(spark, path, log, [f"{owner[part]}/{partition_by}={part}" for part in wanted])
 
 
 def every_version(spark: SparkSession, path: str) -> DataFrame | None:
     """All committed versions together (for append-only tables such as a quarantine)."""
     log = commits(spark, path)
-    if not log:
-        return None
-    names = [entry["folder"].rsplit("version=", 1)[1] for entry in log]
-    table = spark.read.option("basePath", f"{path}/data").parquet(f"{path}/data")
-    return table.where(F.col("version").isin(*names)).drop("version")
+    return _read(spark, path, log, [entry["folder"] for entry in log]) if log else None
+
+
+def _read(spark: SparkSession, path: str, log: list[Row], folders: list[str]) -> DataFrame:
+    """Only these folders are listed. The schema comes from the log, as a version may be empty."""
+    schema = T.StructType.fromJson(json.loads(log[-1]["schema"]))
+    table = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders)
+    return table.select(*schema.names)

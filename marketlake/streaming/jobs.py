@@ -1,7 +1,6 @@
 """Structured Streaming jobs over arriving documents.
 
-Documents are read as a file stream (new Parquet files in a folder, optionally
-filtered by a file name pattern), in micro-batches of any size. Progress lives in the query's checkpoint,
+Documents are read as a file stream (new Parquet files in a folder), in micro-batches of any size. Progress lives in the query's checkpoint,
 so a stopped job resumes where it left off. Each job's result is independent of
 how the input is split into micro-batches:
 
@@ -43,20 +42,16 @@ LATEST_COLUMNS = ("series", "_id", "date", "open", "high", "low", "close", "volu
 FILES_PER_BATCH_CONF = "marketlake.streaming.filesPerBatch"
 
 
-def observation_stream(spark: SparkSession, source: str, pattern: str | None = None,
-                       files_per_batch: int | None = None) -> DataFrame:
-    """Documents arriving as Parquet files in the folder ``source``, optionally
-    only the files whose names match ``pattern``.
+def observation_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Documents arriving as Parquet files in ``source``, a folder or a path pattern.
 
     A micro-batch takes at most ``files_per_batch`` new files (by default the
-    session setting ``marketlake.streaming.filesPerBatch``, else 1), which also
-    bounds how many copies of one document a batch can hold.
+    session setting ``marketlake.streaming.filesPerBatch``, else 1000): enough for a
+    cluster to work on at once, while one batch stays bounded.
     """
     if files_per_batch is None:
-        files_per_batch = int(spark.conf.get(FILES_PER_BATCH_CONF, "1"))
+        files_per_batch = int(spark.conf.get(FILES_PER_BATCH_CONF, "1000"))
     reader = spark.readStream.schema(OBSERVATION_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     return normalise_observations(reader.parquet(source))
 
 
@@ -68,21 +63,19 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def dedup_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str,
-                     pattern: str | None = None) -> DataFrame:
+def dedup_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Append the first arrival of every document to ``output``; later copies are dropped."""
-    stream = observation_stream(spark, source, pattern).dropDuplicates(["collection", "_id"])
+    stream = observation_stream(spark, source).dropDuplicates(["collection", "_id"])
     run_to_end(stream.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
     return spark.read.schema(OBSERVATION_SCHEMA).parquet(output)
 
 
-def daily_latest_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str,
-                            pattern: str | None = None) -> DataFrame:
+def daily_latest_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Keep the latest document per series and UTC day in ``table``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         lake.merge_daily_batch(spark, table, batch, batch_id)
 
-    run_to_end(observation_stream(spark, source, pattern).writeStream.foreachBatch(merge), checkpoint)
+    run_to_end(observation_stream(spark, source).writeStream.foreachBatch(merge), checkpoint)
     return lake.read_daily_table(spark, table)
 
 
@@ -96,13 +89,12 @@ def _merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: i
                              batch_id=batch_id)
 
 
-def latest_per_series_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                 pattern: str | None = None) -> DataFrame:
+def latest_per_series_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Keep the latest document of every series in ``table``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         _merge_latest(spark, table, batch, batch_id)
 
-    run_to_end(observation_stream(spark, source, pattern).writeStream.foreachBatch(merge), checkpoint)
+    run_to_end(observation_stream(spark, source).writeStream.foreachBatch(merge), checkpoint)
     latest = versioned.current(spark, table)
     if latest is None:
         return spark.createDataFrame([], "series string, _id string, date timestamp, close double, "
@@ -111,20 +103,20 @@ def latest_per_series_stream_job(spark: SparkSession, source: str, table: str, c
 
 
 def validation_stream_job(spark: SparkSession, source: str, instruments: DataFrame, output: str,
-                          checkpoint: str, pattern: str | None = None) -> DataFrame:
+                          checkpoint: str) -> DataFrame:
     """Check every distinct document once; write clean and quarantined ones per batch."""
     registry = instruments.select("collection", "shape")
 
     def check(batch: DataFrame, batch_id: int) -> None:
         lake.write_validated(validate(batch, registry), output, batch_id)
 
-    stream = observation_stream(spark, source, pattern).dropDuplicates(["collection", "_id"])
+    stream = observation_stream(spark, source).dropDuplicates(["collection", "_id"])
     run_to_end(stream.writeStream.foreachBatch(check), checkpoint)
     return lake.quarantine_of(spark, output)
 
 
 def _publishing_job(spark: SparkSession, source: str, catalogue: DataFrame, table: str, published: str,
-                    checkpoint: str, publish, pattern: str | None) -> DataFrame:
+                    checkpoint: str, publish) -> DataFrame:
     entries = snapshot.catalogue_entries(catalogue)
     series = [e["series"] for e in entries]
 
@@ -133,7 +125,7 @@ def _publishing_job(spark: SparkSession, source: str, catalogue: DataFrame, tabl
         quotes = snapshot.quote_projection(versioned.current(spark, table), catalogue)
         versioned.commit(spark, published, batch_id, publish(quotes, entries))
 
-    run_to_end(observation_stream(spark, source, pattern).writeStream.foreachBatch(merge_and_publish), checkpoint)
+    run_to_end(observation_stream(spark, source).writeStream.foreachBatch(merge_and_publish), checkpoint)
     current = versioned.current(spark, published)
     if current is None:
         quotes = snapshot.quote_projection(_latest_rows(spark.createDataFrame([], OBSERVATION_SCHEMA)), catalogue)
@@ -141,62 +133,62 @@ def _publishing_job(spark: SparkSession, source: str, catalogue: DataFrame, tabl
     return current
 
 
-def snapshot_stream_job(spark: SparkSession, source: str, catalogue: DataFrame, root: str,
-                        pattern: str | None = None) -> DataFrame:
+def snapshot_stream_job(spark: SparkSession, source: str, catalogue: DataFrame, root: str) -> DataFrame:
     """Keep the latest snapshot record current in ``root``/snapshot."""
     return _publishing_job(spark, source, catalogue, f"{root}/latest", f"{root}/snapshot",
-                           f"{root}/checkpoint", snapshot.snapshot_record, pattern)
+                           f"{root}/checkpoint", snapshot.snapshot_record)
 
 
-def dashboard_stream_job(spark: SparkSession, source: str, catalogue: DataFrame, root: str,
-                         pattern: str | None = None) -> DataFrame:
+def dashboard_stream_job(spark: SparkSession, source: str, catalogue: DataFrame, root: str) -> DataFrame:
     """Keep the dashboard table current in ``root``/dashboard."""
     def publish(quotes: DataFrame, entries) -> DataFrame:
         return board.dashboard_table(catalogue, quotes)
 
     return _publishing_job(spark, source, catalogue, f"{root}/latest", f"{root}/dashboard",
-                           f"{root}/checkpoint", publish, pattern)
+                           f"{root}/checkpoint", publish)
 
 
-OBSERVATION_FILES = "observations.parquet"
+def table_source(folder: str) -> str:
+    """The observations of a table folder as a stream source. Streams take folders or
+    patterns; this pattern matches the table as a single file and as a folder of part files."""
+    return f"{folder}/observations.parque[t]"
 
 
 def dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each document of the folder's observations streamed and emitted once."""
     root = new_work_dir(spark, "dedup_stream")
-    return dedup_stream_job(spark, folder, f"{root}/out", f"{root}/checkpoint", OBSERVATION_FILES)
+    return dedup_stream_job(spark, table_source(folder), f"{root}/out", f"{root}/checkpoint")
 
 
 def daily_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's observations streamed into the keyed daily table."""
     root = new_work_dir(spark, "daily_latest_stream")
-    return daily_latest_stream_job(spark, folder, f"{root}/table", f"{root}/checkpoint", OBSERVATION_FILES)
+    return daily_latest_stream_job(spark, table_source(folder), f"{root}/table", f"{root}/checkpoint")
 
 
 def latest_per_series_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's observations streamed into the latest-per-series table."""
     root = new_work_dir(spark, "latest_per_series_stream")
-    return latest_per_series_stream_job(spark, folder, f"{root}/table", f"{root}/checkpoint",
-                                        OBSERVATION_FILES)
+    return latest_per_series_stream_job(spark, table_source(folder), f"{root}/table", f"{root}/checkpoint")
 
 
 def validation_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's observations streamed through validation; returns the quarantine."""
     root = new_work_dir(spark, "validation_stream")
-    return validation_stream_job(spark, folder, read_instruments(spark, folder), root,
-                                 f"{root}/checkpoint", OBSERVATION_FILES)
+    return validation_stream_job(spark, table_source(folder), read_instruments(spark, folder), root,
+                                 f"{root}/checkpoint")
 
 
 def snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's observations streamed into the published latest snapshot."""
     root = new_work_dir(spark, "snapshot_stream")
-    return snapshot_stream_job(spark, folder, read_catalogue(spark, folder), root, OBSERVATION_FILES)
+    return snapshot_stream_job(spark, table_source(folder), read_catalogue(spark, folder), root)
 
 
 def dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's observations streamed into the published dashboard table."""
     root = new_work_dir(spark, "dashboard_stream")
-    return dashboard_stream_job(spark, folder, read_catalogue(spark, folder), root, OBSERVATION_FILES)
+    return dashboard_stream_job(spark, table_source(folder), read_catalogue(spark, folder), root)
 
 
 

@@ -110,7 +110,8 @@ def test_table_tails_match_brute_force(spark):
                            f"ORDER BY date DESC NULLS FIRST, {order} LIMIT 5").fetchall()
 
         def oldest_first(row):
-            return tuple((v is not None, v if v is not None else 0) for v in row)
+            date, *values = row  # undated rows come last
+            return (date is None, str(date)), tuple((v is not None, v or 0) for v in values)
 
         want = [(pos, row[0], c, row[1 + i]) for pos, row in enumerate(sorted(tail, key=oldest_first))
                 for i, c in enumerate(cols)]
@@ -126,7 +127,7 @@ def test_chart_datasets_match_the_filled_frame(spark):
     cols = ["usd", "jpy", "eur", "cny", "gold", "silver", "copper"]
     filled = pandas_year_study(fx, metals, cols)
     lines = studies.line_series(spark, folder("sf0.01"))
-    year_lines = lines.where("chart IN ('exchange_rates', 'metal_prices')").collect()
+    year_lines = lines.where("chart IN ('currency_rates', 'metal_prices')").collect()
     assert len(year_lines) == len(filled) * 7
     got_sums = {}
     for r in year_lines:

@@ -29,7 +29,7 @@ CASES = {
     "catalogue_correlation": (statistics.catalogue_correlation, statistics.CATALOGUE_CORRELATION_SQL),
     "all_pairs_correlation": (statistics.all_pairs_correlation, statistics.ALL_PAIRS_CORRELATION_SQL),
     "latest_as_of_each_day": (statistics.latest_as_of_each_day, statistics.LATEST_AS_OF_EACH_DAY_SQL),
-    "exchange_wide_view": (statistics.exchange_wide_view, statistics.EXCHANGE_WIDE_VIEW_SQL),
+    "currency_wide_view": (statistics.currency_wide_view, statistics.CURRENCY_WIDE_VIEW_SQL),
     "stock_wide_view": (statistics.stock_wide_view, statistics.STOCK_WIDE_VIEW_SQL),
     "grains_wide_view": (statistics.grains_wide_view, statistics.GRAINS_WIDE_VIEW_SQL),
     "commodities_wide_view": (statistics.commodities_wide_view, statistics.COMMODITIES_WIDE_VIEW_SQL),
