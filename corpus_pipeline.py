@@ -58,9 +58,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The SentencePiece ids of every document: doc_id, source, lang, n_ids and ids."""
-    ids = pieces.piece_ids(spark, F.col("text"), jobs.vocabulary(jobs.PIECE_MODEL, None))
-    return docs.select("doc_id", "source", "lang", ids.alias("ids")).select("doc_id", "source", "lang", F.size("ids").cast("long").alias("n_ids"), "ids")
+    """The SentencePiece ids of every document: doc_id, source, lang, n_ids, ids and
+    ``round_trip``, whether decoding the ids gives the text again."""
+    encoded = pieces.encoded_pieces(spark, F.col("text"), jobs.vocabulary(jobs.PIECE_MODEL, None))
+    return (docs.select("doc_id", "source", "lang", encoded.alias("pieces"))
+            .select("doc_id", "source", "lang", F.size("pieces.ids").cast("long").alias("n_ids"), "pieces.ids", F.col("pieces.exact").alias("round_trip")))
 
 
 STAGES = [

@@ -96,10 +96,8 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text again."""
     model = vocabulary(PIECE_MODEL, tokenizers)
-    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.select("doc_id", "text", pieces.piece_ids(spark, F.col("text"), model).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"),
-                          (pieces.decoded_text(spark, F.col("ids"), model) == F.col("text")).alias("round_trip"), "ids")
+    encoded = documents(spark, folder).select("doc_id", pieces.encoded_pieces(spark, F.col("text"), model).alias("pieces"))
+    return encoded.select("doc_id", F.size("pieces.ids").cast("long").alias("n_ids"), F.col("pieces.exact").alias("round_trip"), "pieces.ids")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SPACE = "▁"  # how pieces write a space
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-WHOLE = re.compile("(?s).+")
+MARK = "▁"  # how a model's pieces write a space
+SPACED_WORD = re.compile(" +[^ ]*")
+# Longer words are encoded as a stream.
 SHORT = 40
-MEMORY = 1_500_000
+# Longer words, and longer beginnings of words, rarely come again: they aren't remembered.
+KEPT = 9
+MEMORY = 800_000
 
 
 def read_model(path: str) -> dict:
     """What encoding and decoding need of a model file, as plain values that can be broadcast."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = {i: model.id_to_piece(i) for i in range(model.get_piece_size())}
+    pieces = {i: model.id_to_piece(i).replace(MARK, " ") for i in range(model.get_piece_size())}
     plain = [i for i in pieces if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     return {"ids": {pieces[i]: i for i in plain}, "rank": {pieces[i]: -model.get_score(i) for i in plain},
             "bytes": {int(pieces[i][3:5], 16): i for i in pieces if model.is_byte(i)}, "unknown": model.unk_id()}
@@ -42,7 +46,7 @@ class PieceEncoder:
         self.ids, self.rank, self.bytes, self.unknown = model["ids"], model["rank"], model["bytes"], model["unknown"]
         self.longest = max(map(len, self.ids))
         # Without pieces that have a space behind another character, every word is encoded on its own.
-        self.split = WORD if not any(SPACE in piece.lstrip(SPACE) for piece in self.ids) else WHOLE
+        self.words_apart = not any(" " in piece.lstrip(" ") for piece in self.ids)
         # Every beginning of a piece, and whether it is a piece itself.
         self.starts = {piece[:k]: False for piece in self.ids for k in range(1, len(piece))} | dict.fromkeys(self.ids, True)
         self.spines: dict[str, tuple[list[str], list[str]]] = {}
@@ -52,7 +56,7 @@ class PieceEncoder:
             lengths.setdefault(piece[-2:], {1}).add(len(piece))
         self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.backpointers: dict[str, str] = {}
-        self.memo: dict[str, tuple[int, ...]] = {}
+        self.memo = WordMemo(self)
 
     def merged(self, symbols: list[str]) -> tuple[list[str], tuple[str, str] | None]:
         """The symbols after all merges by priority, leftmost first among equals, and the last merge."""
@@ -101,7 +105,7 @@ class PieceEncoder:
                 j += 1
 
     def stream(self, text: str) -> Iterator[str]:
-        """The pieces of ``text`` (with spaces already written as pieces write them), each as soon as it is final."""
+        """The pieces of ``text`` (a word with the space before it), each as soon as it is final."""
         starts, follows = self.starts, self.follows
         last = [""]  # last[k]: last piece up to position start + k
         start, size = 0, len(text)
@@ -148,7 +152,8 @@ class PieceEncoder:
                 if fits is None:
                     fits = self.follows[before, piece] = self.may_follow(before, piece)
             if fits:
-                self.backpointers[text] = piece
+                if len(text) <= KEPT:
+                    self.backpointers[text] = piece
                 return piece
         raise ValueError(f"no encoding of {text!r}")
 
@@ -176,24 +181,25 @@ class PieceEncoder:
             end -= len(last[end])
         return found[::-1]
 
-    def encode(self, text: str | None) -> list[int]:
-        """The ids of a text; none for an empty or null one. Words seen before come from a bounded memory."""
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a text; none for an empty or null one. Encoding puts a space in front."""
         if not text:
-            return []
-        ids, memo = [], self.memo
-        for match in self.split.finditer(SPACE + text.replace(" ", SPACE)):
-            word = match[0]
-            known = memo.get(word)
-            if known is None:
-                if len(word) > SHORT:
-                    known = [i for piece in self.stream(word) for i in self.piece_ids(piece)]
-                else:
-                    known = memo[word] = tuple([i for piece in self.short_word(word) for i in self.piece_ids(piece)])
-            ids += known
-        if len(memo) + len(self.follows) + len(self.backpointers) > MEMORY:
-            for table in (memo, self.follows, self.backpointers):
+            return np.empty(0, dtype=np.int32)
+        text = text.replace(MARK, " ")
+        if not self.words_apart:
+            words = [text]
+        elif text[0] == " " or "  " in text:
+            words = [word[1:] for word in SPACED_WORD.findall(f" {text}")]
+        else:
+            words = text.split(" ")
+        if len(self.memo) > MEMORY:
+            for table in (self.memo, self.follows, self.backpointers):
                 table.clear()
-        return ids
+        return np.fromiter(chain.from_iterable(map(self.memo.__getitem__, words)), dtype=np.int32)
+
+    def word_ids(self, word: str) -> tuple[int, ...]:
+        found = self.short_word(word) if len(word) <= SHORT else self.stream(word)
+        return tuple([i for piece in found for i in self.piece_ids(piece)])
 
     def piece_ids(self, piece: str) -> list[int]:
         """A character that isn't in the vocabulary is written as its bytes."""
@@ -202,38 +208,54 @@ class PieceEncoder:
         return [self.bytes.get(b, self.unknown) for b in piece.encode()]
 
 
+class WordMemo(dict):
+    """Ids of the words seen so far, without the one space before each; a new word is encoded when it is looked up."""
+
+    def __init__(self, encoder: PieceEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.encoder.word_ids(f" {word}")
+        if len(word) <= KEPT:
+            self[word] = ids
+        return ids
+
+
 class PieceDecoder:
     def __init__(self, model: dict):
-        self.encoded = {i: piece.replace(SPACE, " ").encode() for piece, i in model["ids"].items()}
-        self.encoded |= {i: bytes([b]) for b, i in model["bytes"].items()}
+        known = {i: piece.encode() for piece, i in model["ids"].items()} | {i: bytes([b]) for b, i in model["bytes"].items()}
+        self.encoded = [known.get(i, b"") for i in range(max(known) + 1)]
 
-    def decode(self, ids: list[int] | None) -> str:
+    def decode(self, ids: np.ndarray | None) -> str:
         """The text of the ids, without the space that encoding puts in front. Ids that stand for no text are left out."""
-        joined = b"".join([self.encoded.get(i, b"") for i in (() if ids is None else ids)])
+        joined = b"".join(map(self.encoded.__getitem__, () if ids is None else np.asarray(ids).tolist()))
         return joined.decode(errors="replace").removeprefix(" ")
 
 
-def piece_ids(spark: SparkSession, text: Column, model_path: str) -> Column:
-    """The ids of each text, equal to those of the model's own encoder, as an array.
+def encoded_pieces(spark: SparkSession, text: Column, model_path: str) -> Column:
+    """Struct of ``ids``, equal to those of the model's own encoder, and ``exact``: whether
+    decoding them gives the text again. It does, but for the character U+2581, which the
+    vocabulary uses for the space and which returns as one. A null text counts as empty.
 
     The vocabulary is read once on the driver and broadcast; a Python worker keeps its
     encoder, with the words it has seen, for all its tasks.
     """
     shared = spark.sparkContext.broadcast(read_model(model_path))
 
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(texts: pd.Series) -> pd.DataFrame:
         here = shared.value
         if "encoder" not in here:
-            here["encoder"] = PieceEncoder(here)
-        return pd.Series([here["encoder"].encode(t) for t in texts])
+            here["encoder"], here["decoder"] = PieceEncoder(here), PieceDecoder(here)
+        ids = [here["encoder"].encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "exact": [here["decoder"].decode(i) == (t or "") for i, t in zip(ids, texts)]})
 
-    encode.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    return F.pandas_udf(encode, "array<int>")(text)
+    encode.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
+    return F.pandas_udf(encode, "ids array<int>, exact boolean")(text)
 
 
 def decoded_text(spark: SparkSession, ids: Column, model_path: str) -> Column:
-    """The text of each array of ids. It equals the encoded text, but for the character
-    U+2581, which the vocabulary uses for the space and which therefore returns as one."""
+    """The text of each array of ids; empty for null."""
     shared = spark.sparkContext.broadcast(read_model(model_path))
 
     def decode(rows: pd.Series) -> pd.Series:

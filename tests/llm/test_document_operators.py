@@ -190,10 +190,11 @@ def test_pieces_equal_those_of_the_library(spark):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     rows = texts() + [" " * 40, "the" * 4000, "世界" * 500, "▁ x", "a" * 41 + " " * 20 + "<s>", "x  y   z    "]
-    docs = documents(spark, rows).withColumn("ids", pieces.piece_ids(spark, F.col("text"), path))
+    docs = documents(spark, rows).select("text", pieces.encoded_pieces(spark, F.col("text"), path).alias("p")).select("text", "p.*")
     for row in docs.withColumn("back", pieces.decoded_text(spark, F.col("ids"), path)).collect():
         assert row["ids"] == library.encode(row.text or ""), row.text
         assert row.back == (row.text or "").replace("▁", " ")
+        assert row.exact == ("▁" not in (row.text or ""))
 
 
 @needs_vocabulary
