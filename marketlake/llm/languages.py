@@ -111,4 +111,5 @@ def predicted_language(model: LanguageModel, docs: DataFrame, text: Column) -> C
         return pd.DataFrame([here.predict(t) for t in texts], columns=["lang", "score"])
 
     predict.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    return F.pandas_udf(predict, "lang string, score double")(text)
+    # Declared so that a filter on the prediction doesn't make Spark predict twice.
+    return F.pandas_udf(predict, "lang string, score double").asNondeterministic()(text)

@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ SPACED_WORD = re.compile(" +[^ ]*")
 SHORT = 40
 # Longer words, and longer beginnings of words, rarely come again: they aren't remembered.
 KEPT = 9
-MEMORY = 800_000
+MEMORY = 1_000_000
 
 
 def read_model(path: str) -> dict:
@@ -55,6 +56,7 @@ class PieceEncoder:
         for piece in self.ids:
             lengths.setdefault(piece[-2:], {1}).add(len(piece))
         self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
+        self.own = {piece: piece for piece in self.ids}
         self.backpointers: dict[str, str] = {}
         self.memo = WordMemo(self)
 
@@ -141,9 +143,13 @@ class PieceEncoder:
         if known:
             return known
         for length in self.lengths.get(text[-2:], (1,)):
-            piece = text[-length:]
-            if length > 1 and piece not in self.ids or length > len(text):
+            if length > len(text):
                 continue
+            piece = self.own.get(text[-length:])  # the vocabulary's own string, shared by all that refer to it
+            if piece is None:
+                if length > 1:
+                    continue
+                piece = text[-1]
             if length == len(text):
                 fits = bool(self.edges(piece)[0])
             else:
@@ -192,7 +198,7 @@ class PieceEncoder:
             words = [word[1:] for word in SPACED_WORD.findall(f" {text}")]
         else:
             words = text.split(" ")
-        if len(self.memo) > MEMORY:
+        if len(self.memo) + len(self.backpointers) > MEMORY:
             for table in (self.memo, self.follows, self.backpointers):
                 table.clear()
         return np.fromiter(chain.from_iterable(map(self.memo.__getitem__, words)), dtype=np.int32)
@@ -243,15 +249,20 @@ def encoded_pieces(spark: SparkSession, text: Column, model_path: str) -> Column
     """
     shared = spark.sparkContext.broadcast(read_model(model_path))
 
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(texts: pa.Array) -> pa.Array:
         here = shared.value
         if "encoder" not in here:
             here["encoder"], here["decoder"] = PieceEncoder(here), PieceDecoder(here)
-        ids = [here["encoder"].encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "exact": [here["decoder"].decode(i) == (t or "") for i, t in zip(ids, texts)]})
-
-    encode.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    return F.pandas_udf(encode, "ids array<int>, exact boolean")(text)
+        ids, exact = [], []
+        for text in texts.to_pylist():
+            ids.append(here["encoder"].encode(text))
+            exact.append(here["decoder"].decode(ids[-1]) == (text or ""))
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, dtype=np.int32), *ids])))
+        return pa.StructArray.from_arrays([lists, pa.array(exact, type=pa.bool_())], ["ids", "exact"])
+
+    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(encode, "ids array<int>, exact boolean")(text)
 
 
 def decoded_text(spark: SparkSession, ids: Column, model_path: str) -> Column:
