@@ -41,8 +41,3 @@ def shape_value(shape: str | Column = "shape", close: str | Column = "close",
     s = col(shape)
     return (F.when(s.isin(*BAR_SHAPES), nan_to_null(close))
             .when(s.isin(*RATE_SHAPES), nan_to_null(rate)))
-
-
-def has_date_first(date: str | Column = "date") -> Column:
-    """1 for dated, 0 for undated rows: sorts undated documents below dated ones."""
-    return F.when(col(date).isNull(), F.lit(0)).otherwise(F.lit(1))

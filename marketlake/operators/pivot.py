@@ -25,9 +25,3 @@ def long_to_wide(values: DataFrame, series: Sequence[str], key: str = "series",
     subset = values.where(F.col(key).isin(*names))
     cells = [F.max(F.when(F.col(key) == s, F.col(value))).alias(s) for s in names]
     return subset.groupBy(F.col(day).alias(date_name)).agg(*cells)
-
-
-def wide_to_long(wide: DataFrame, columns: Sequence[str], date: str = "date", key: str = "series",
-                 value: str = "value") -> DataFrame:
-    """``(date, series, value)`` rows of a wide table, NULL values included."""
-    return wide.unpivot([date], list(columns), key, value)

@@ -19,7 +19,6 @@ SHAPE_FIELDS: dict[str, tuple[str, ...]] = {
 }
 
 # The one number that represents a series on a day: the bar close or the rate.
-VALUE_FIELD: dict[str, str] = {"ohlcv": "close", "ohlc": "close", "fx": "rate", "policy": "rate"}
 
 BAR_SHAPES = ("ohlcv", "ohlc")
 RATE_SHAPES = ("fx", "policy")
@@ -73,10 +72,3 @@ SECTIONS_KEEPING_MISSING = frozenset({"grains", "commodities"})
 SECTIONS_WITHOUT_DATE = frozenset({"interest_rate"})
 # Sections whose header lists the quote units of their series.
 SECTIONS_WITH_UNITS = frozenset({"exchange"})
-
-
-def served_struct_type(shape: str, series: str | None = None) -> T.StructType:
-    """Spark type of one served record of ``shape`` (``series`` picks exceptions)."""
-    fields = [T.StructField(name, dtype) for name, dtype in SERVED_LAYOUT[shape]
-              if not (name == "price" and series in SERIES_WITHOUT_PRICE)]
-    return T.StructType(fields)
