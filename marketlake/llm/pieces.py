@@ -20,6 +20,7 @@ SHORT = 40
 # Longer words, and longer beginnings of words, rarely come again: they aren't remembered.
 KEPT = 9
 MEMORY = 1_000_000
+ROWS = 256
 
 
 def read_model(path: str) -> dict:
@@ -249,10 +250,15 @@ def encoded_pieces(spark: SparkSession, text: Column, model_path: str) -> Column
     """
     shared = spark.sparkContext.broadcast(read_model(model_path))
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         here = shared.value
         if "encoder" not in here:
             here["encoder"], here["decoder"] = PieceEncoder(here), PieceDecoder(here)
+        for texts in batches:
+            for start in range(0, len(texts), ROWS):  # the ids of a whole batch would take much memory
+                yield encode_rows(here, texts.slice(start, ROWS))
+
+    def encode_rows(here: dict, texts: pa.Array) -> pa.Array:
         ids, exact = [], []
         for text in texts.to_pylist():
             ids.append(here["encoder"].encode(text))
@@ -261,7 +267,7 @@ def encoded_pieces(spark: SparkSession, text: Column, model_path: str) -> Column
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, dtype=np.int32), *ids])))
         return pa.StructArray.from_arrays([lists, pa.array(exact, type=pa.bool_())], ["ids", "exact"])
 
-    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "ids array<int>, exact boolean")(text)
 
 
