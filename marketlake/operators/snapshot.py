@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.values import nan_to_null, series_key
 from marketlake.operators.ranking import latest_first, latest_per_key
@@ -95,3 +96,21 @@ def snapshot_record(quotes: DataFrame, entries: list[Row]) -> DataFrame:
 def snapshot_json(record: DataFrame) -> DataFrame:
     """The snapshot record as one JSON document: nulls written, UTC timestamps."""
     return record.select(F.to_json(F.struct(*record.columns), JSON_OPTIONS).alias("json"))
+
+
+def quotes_from_json(documents: DataFrame, entries: list[Row]) -> DataFrame:
+    """The quotes in a stored snapshot document (column ``json``), one row per present series.
+
+    A series is present if its list has an element; further elements, unknown keys and
+    fields that the series' shape doesn't serve are ignored.
+    """
+    types = {name: dtype for layout in SERVED_LAYOUT.values() for name, dtype in layout}
+    quote = T.StructType([T.StructField(name, types[name]) for name in QUOTE_COLUMNS])
+    schema = T.StructType([T.StructField(e["snapshot_field"], T.ArrayType(quote)) for e in entries])
+    record = documents.select(F.from_json("json", schema, JSON_OPTIONS).alias("record"))
+    lists = F.array(*[F.struct(F.lit(e["series_no"]).alias("series_no"), F.lit(e["series"]).alias("series"),
+                               F.lit(e["shape"]).alias("shape"), F.col("record")[e["snapshot_field"]].alias("quotes"))
+                      for e in entries])
+    first = F.get("quotes", F.lit(0))
+    return (record.select(F.inline(lists)).where(F.size("quotes") > 0)
+            .select("series_no", "series", "shape", *[first[name].alias(name) for name in QUOTE_COLUMNS]))

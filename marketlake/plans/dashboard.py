@@ -59,6 +59,13 @@ def dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
     return board.dashboard_table(cat, quotes)
 
 
+def dashboard_from_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The dashboard table built from the snapshot document that is stored first."""
+    cat = read_catalogue(spark, folder)
+    stored = snapshot_json(spark, folder, output)
+    return board.dashboard_table(cat, snapshot.quotes_from_json(stored, snapshot.catalogue_entries(cat)))
+
+
 def section_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Header date, unit list and data flag of each dashboard section."""
     cat, quotes = dashboard_quotes(spark, folder)

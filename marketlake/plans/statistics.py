@@ -13,7 +13,9 @@ from marketlake.sources.tables import read_catalogue, read_instruments, read_obs
 
 STUDY_CURRENCIES = ("usd", "jpy", "eur", "cny")
 STUDY_METALS = ("gold", "silver", "copper")
+STUDY_OILS = ("crude_oil", "brent_oil")
 STUDY_DAYS = 365
+RECENT_DAYS = 30
 
 
 def catalogue_series(catalogue: DataFrame, category: str | None = None) -> list[str]:
@@ -127,16 +129,34 @@ def study_frame(left: DataFrame, right: DataFrame, columns, days: int = STUDY_DA
     return reliable_checkpoint(fill.linear_fill(positioned, list(columns), "pos"))
 
 
-def year_study_from_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """One-year currency and metal correlation from daily values of the documents."""
-    # Each view holds one row per day; both are materialised once for the study.
-    fx = reliable_checkpoint(wide_view(spark, folder, "exchange"))
-    metals = reliable_checkpoint(wide_view(spark, folder, "commodities"))
+def study_views(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The currency and commodity views, with one row per day, each materialised once for the studies."""
+    return (reliable_checkpoint(wide_view(spark, folder, "exchange")),
+            reliable_checkpoint(wide_view(spark, folder, "commodities")))
+
+
+def year_correlation_of(fx: DataFrame, commodities: DataFrame) -> DataFrame:
     cols = [*STUDY_CURRENCIES, *STUDY_METALS]
-    frame = study_frame(fx.select("date", *STUDY_CURRENCIES), metals.select("date", *STUDY_METALS), cols)
+    frame = study_frame(fx.select("date", *STUDY_CURRENCIES), commodities.select("date", *STUDY_METALS), cols)
     return stats.correlation_matrix(frame, cols)
 
 
+def year_study_from_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """One-year currency and metal correlation from daily values of the documents."""
+    return year_correlation_of(*study_views(spark, folder))
+
+
+def heatmap_square(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations of the one-year and the 30-day study as square matrices, one row and one column per series."""
+    fx, commodities = study_views(spark, folder)
+    series = [*STUDY_CURRENCIES, *STUDY_METALS, *STUDY_OILS]
+    newest = [view.orderBy(F.desc("date")).limit(RECENT_DAYS) for view in (fx, commodities)]
+    recent = stats.correlation_matrix(newest[0].join(newest[1], "date"), series)
+    cells = (year_correlation_of(fx, commodities).withColumn("study", F.lit("year"))
+             .unionByName(recent.withColumn("study", F.lit("recent"))))
+    return stats.square_matrix(cells, series, "study")
+
+
 # DuckDB statements of what the jobs above return, over the tables registered
 # as views under their names; the tests compare each job with its statement.
 # Each starts from the daily value of a series: the close (bars) or rate
