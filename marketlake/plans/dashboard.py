@@ -8,12 +8,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.values import nan_to_null
+from marketlake.functions.values import nan_to_null, series_key
 from marketlake.operators import coverage, snapshot
 from marketlake.operators import dashboard as board
+from marketlake.plans import lake
 from marketlake.session import new_work_dir, reliable_checkpoint
 from marketlake.sources.sinks import write_json_document
-from marketlake.sources.tables import read_catalogue, read_observations
+from marketlake.sources.tables import read_catalogue, read_instruments, read_observations
 
 DEFAULT_AS_OF = datetime(2024, 6, 30, tzinfo=timezone.utc)
 
@@ -66,6 +67,18 @@ def dashboard_from_snapshot(spark: SparkSession, folder: str, output: str | None
     return board.dashboard_table(cat, snapshot.quotes_from_json(stored, snapshot.catalogue_entries(cat)))
 
 
+def snapshot_from_lake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The latest snapshot built from the partitioned document table, which is written first."""
+    cat = read_catalogue(spark, folder)
+    entries = snapshot.catalogue_entries(cat)
+    series = [e["series"] for e in entries]
+    registered = read_instruments(spark, folder).where(series_key().isin(*series)).select("category").distinct()
+    path = output or new_work_dir(spark, "snapshot_from_lake")
+    lake.observation_load(spark, folder, path)
+    latest = lake.latest_from_lake(spark, path, series, [r["category"] for r in registered.collect() if r["category"] is not None])
+    return snapshot.snapshot_record(snapshot.quote_projection(latest.drop("category", "shape"), cat), entries)
+
+
 def section_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Header date, unit list and data flag of each dashboard section."""
     cat, quotes = dashboard_quotes(spark, folder)

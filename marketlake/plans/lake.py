@@ -162,38 +162,34 @@ def observation_validation(spark: SparkSession, folder: str, output: str | None
     return write_validated(checked, root)
 
 
-def latest_from_lake(spark: SparkSession, path: str, series: list[str] | None = None) -> DataFrame:
-    """Latest document per series from the lake table at ``path``, reading only the
-    newest year partitions that hold it.
-
-    Years are visited newest first; each visit is one distributed job over one
-    year's partitions (partition pruning on ``year``, and the series filter
-    reaches the Parquet scan), and stops once every wanted series is found.
-    Undated documents (no year) are read only for series without any dated one.
-    The loop runs over years, never over rows.
+def read_lake(spark: SparkSession, path: str) -> DataFrame:
+    """The partitioned document table at ``path``; its schema is stated, as the table may be empty."""
+    schema = f"series string, category string, shape string, day date, year int, {OBSERVATION_SCHEMA.toDDL()}"
+    return spark.read.schema(schema).parquet(path).select(*LOAD_COLUMNS)
+
+
+def latest_from_lake(spark: SparkSession, path: str, series: list[str] | None = None,
+                     categories: list[str] | None = None) -> DataFrame:
+    """Latest document per series from the partitioned document table at ``path``.
+
+    A first pass reads only the series names and finds each series' newest year; then the
+    documents are read from the partitions of those years alone. ``categories`` names the
+    partitions that can hold ``series``; unregistered documents, which have no category, are
+    always looked at. A series without any dated document gives its greatest id.
     """
-    table = spark.read.parquet(path)
-    if series is None:
-        series = [r["series"] for r in table.select("series").distinct().collect()]
-    years = sorted((r["year"] for r in table.select("year").distinct().collect() if r["year"] is not None),
-                   reverse=True)
-    wanted, found = set(series), []
-    for year in [*years, None]:
-        if not wanted:
-            break
-        part = table.where(F.col("year").isNull() if year is None else F.col("year") == year)
-        part = part.where(F.col("series").isin(*sorted(wanted)))
-        latest = reliable_checkpoint(latest_per_key(part, ["series"], latest_first()))
-        got = {r["series"] for r in latest.select("series").collect()}
-        if got:
-            found.append(latest)
-            wanted -= got
-    if not found:
-        return table.where(F.lit(False)).select(*LOAD_COLUMNS)
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out.select(*LOAD_COLUMNS)
+    table = read_lake(spark, path)
+    if categories is not None:
+        table = table.where(F.col("category").isin(*categories) | F.col("category").isNull())
+    if series is not None:
+        table = table.where(F.col("series").isin(*series))
+    newest = reliable_checkpoint(table.groupBy(F.col("series").alias("newest_of")).agg(F.max("year").alias("newest_year")))
+    years = {r["newest_year"] for r in newest.select("newest_year").distinct().collect()}
+    held = F.col("year").isin(*sorted(years - {None}))
+    if None in years:
+        held = held | F.col("year").isNull()
+    rows = table.where(held).join(newest, (F.col("series") == F.col("newest_of"))
+                                  & F.col("year").eqNullSafe(F.col("newest_year")), "left_semi")
+    return latest_per_key(rows, ["series"], latest_first())
 
 
 # DuckDB statements of what the jobs above return, over the tables registered

@@ -4,6 +4,7 @@ nothing, and streamed results equal the batch jobs."""
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import daily, validation
 from marketlake.operators.snapshot import latest_documents
 from marketlake.plans import dashboard, lake
+from marketlake.sources.sinks import write_partitioned
 from marketlake.sources.tables import read_catalogue, read_instruments, read_observations
 from marketlake.streaming import jobs
 
@@ -158,3 +160,37 @@ def test_latest_from_the_lake_equals_latest_from_the_documents(spark):
     assert_same_rows(spark_rows(got), spark_rows(want))
     few = lake.latest_from_lake(spark, path, ["usd", "gold", "no_such_series"])
     assert sorted(r.series for r in few.collect()) == ["gold", "usd"]
+
+
+def test_latest_from_the_lake_reads_the_newest_years_only(spark):
+    path = os.path.join(_new_dir(), "lake")
+    docs = [{"collection": "GOLD", "_id": "old", "date": ts(2020, 5, 1), "close": 1.0},
+            {"collection": "GOLD", "_id": "new", "date": ts(2023, 5, 1), "close": 2.0},
+            {"collection": "GOLD", "_id": "zz", "date": None, "close": 3.0},
+            {"collection": "USD", "_id": "early", "date": ts(2021, 5, 1), "rate": 4.0},
+            {"collection": "RICE", "_id": "a", "date": None}, {"collection": "RICE", "_id": "b", "date": None},
+            {"collection": "NOPE", "_id": "u", "date": ts(2022, 5, 1)}]
+    table = lake.lake_documents(observations(spark, docs), instruments(spark))
+    write_partitioned(table, path, ("category", "year"), ("series", "date"))
+    latest = lake.latest_from_lake(spark, path)
+    assert {r.series: r._id for r in latest.collect()} == {"gold": "new", "usd": "early", "rice": "b", "nope": "u"}
+    gold = lake.latest_from_lake(spark, path, ["gold"], ["commodities"])
+    plan = gold._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan).group(1)
+    assert "category" in filters and "2023" in filters and "2020" not in filters
+    assert [r._id for r in gold.collect()] == ["new"]
+
+
+def test_lake_without_documents_has_no_latest_ones(spark):
+    path = os.path.join(_new_dir(), "lake")
+    table = lake.lake_documents(observations(spark, []), instruments(spark))
+    write_partitioned(table, path, ("category", "year"), ("series", "date"))
+    assert lake.latest_from_lake(spark, path).collect() == []
+
+
+def test_snapshot_from_the_lake_equals_the_latest_snapshot(spark):
+    for tables in ("odd", "sf0.001"):
+        got = dashboard.snapshot_from_lake(spark, folder(tables))
+        want = dashboard.latest_snapshot(spark, folder(tables))
+        assert got.schema == want.schema
+        assert got.collect() == want.collect()
