@@ -50,14 +50,17 @@ def normalised_line(line: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(F.regexp_replace(line, SPACE, " "))), "[0-9]", "0")
 
 
-def line_quality(docs: DataFrame, max_documents: int = 50, min_left: float = 0.3, min_words: int = 20,
-                 max_repeated_percent: int = 30, id_col: str = "doc_id", text_col: str = "text",
+def line_quality(docs: DataFrame, max_documents: int = 3, max_share: float = 0.05, min_left: float = 0.3,
+                 min_words: int = 20, max_repeated_percent: int = 30, id_col: str = "doc_id", text_col: str = "text",
                  host_col: str = "source") -> DataFrame:
     """Statistics of every text and whether to keep it.
 
     Lines are normalised and hashed with their host. A line found in more than
-    ``max_documents`` different texts of one host is boilerplate there; copies of one
-    text count once, so a copied text doesn't turn its own lines into boilerplate.
+    ``max_share`` of the different texts of one host, and in more than ``max_documents`` of
+    them, is boilerplate there. The share makes the verdict the same however much of a host
+    is given; the count keeps a host of few texts from losing lines that two of them share by
+    chance. Copies of one text count once, so a copied text doesn't turn its own lines into
+    boilerplate.
     Boilerplate lines count as removed, and a document is rejected when they leave less
     than ``min_left`` of its characters. So is one that fails the base rules: fewer than
     ``min_words`` words, or over ``max_repeated_percent`` of them in repeated windows.
@@ -79,7 +82,7 @@ def line_quality(docs: DataFrame, max_documents: int = 50, min_left: float = 0.3
         F.filter(F.split(text, "\n", -1), lambda line: line.rlike(NOT_SPACE)).alias("lines"))
     host = F.col("host")
     measured = parts.select(
-        "row", "id", F.xxhash64("text").alias("text_key"),
+        "row", "id", F.xxhash64("text").alias("text_key"), F.xxhash64(host).alias("host_key"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -91,16 +94,21 @@ def line_quality(docs: DataFrame, max_documents: int = 50, min_left: float = 0.3
     measured.write.parquet(f"{work}/documents")
     table = spark.read.parquet(f"{work}/documents")
 
-    lines = table.select("row", "text_key", F.explode("lines").alias("line")).select("row", "text_key", "line.*")
-    (lines.groupBy("key").agg(F.count_distinct("text_key").alias("documents"))
-     .where(F.col("documents") > max_documents).select("key").write.parquet(f"{work}/boilerplate"))
+    # Only on hosts with more texts than this does the share ask for more than the count.
+    (table.groupBy("host_key").agg(F.count_distinct("text_key").alias("texts"))
+     .where(F.col("texts") * max_share > max_documents).write.parquet(f"{work}/hosts"))
+    hosts = spark.read.parquet(f"{work}/hosts")
+    lines = table.select("row", "text_key", "host_key", F.explode("lines").alias("line")).select("row", "text_key", "host_key", "line.*")
+    (lines.groupBy("key").agg(F.count_distinct("text_key").alias("documents"), F.min("host_key").alias("host_key"))
+     .where(F.col("documents") > max_documents).join(hosts, "host_key", "left")
+     .where(F.col("documents") > F.coalesce(F.col("texts") * max_share, F.lit(0.0))).select("key").write.parquet(f"{work}/boilerplate"))
     boilerplate = spark.read.parquet(f"{work}/boilerplate")
     removed = lines.join(boilerplate, "key", "left_semi").groupBy("row").agg(F.sum("chars").alias("boilerplate_chars"))
 
     line_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     left = F.col("line_chars") - F.col("boilerplate_chars")
-    return (table.withColumn("line_chars", line_chars).drop("lines", "text_key").join(removed, "row", "left")
+    return (table.withColumn("line_chars", line_chars).drop("lines", "text_key", "host_key").join(removed, "row", "left")
             .withColumn("boilerplate_chars", F.coalesce("boilerplate_chars", F.lit(0)).cast("long"))
             .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "boilerplate_chars", "line_chars", failed.alias("base_failed"),

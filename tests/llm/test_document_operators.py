@@ -55,6 +55,21 @@ def test_lines_repeated_on_a_host_are_removed(spark):
     assert all(got[k].kept for k in (20, 21, *range(30, 36)))  # copies of one text count once
 
 
+def test_boilerplate_is_a_share_of_the_host(spark):
+    footer = "Home About Contact"
+    own = [" ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26)}{chr(97 + j)}" for j in range(25)) for k in range(400)]
+
+    def removed(n, every):
+        """Documents that lose the footer, on a host of n where every so many have it."""
+        rows = [(k, own[k] + (f"\n{footer}" if k % every == 0 else ""), "a") for k in range(n)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        return line_frequency.line_quality(docs).where("boilerplate_chars > 0").count()
+
+    assert [removed(n, 5) for n in (40, 400)] == [8, 80]
+    assert [removed(n, 40) for n in (40, 400)] == [0, 0]
+    assert removed(6, 1) == 6  # a small host whose texts all have it
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
 
