@@ -28,7 +28,7 @@ def vocabulary(name: str, tokenizers: str | None) -> str:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether enough of it is left without its host's boilerplate lines."""
-    return line_frequency.line_quality(documents(spark, folder))
+    return line_frequency.line_quality(documents(spark, folder)).drop("clean_text")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,10 +50,14 @@ def normalised_line(line: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(F.regexp_replace(line, SPACE, " "))), "[0-9]", "0")
 
 
+def line_key(host: Column, line: Column) -> Column:
+    return F.xxhash64(host, normalised_line(line))
+
+
 def line_quality(docs: DataFrame, max_documents: int = 3, max_share: float = 0.05, min_left: float = 0.3,
                  min_words: int = 20, max_repeated_percent: int = 30, id_col: str = "doc_id", text_col: str = "text",
                  host_col: str = "source") -> DataFrame:
-    """Statistics of every text and whether to keep it.
+    """Every text without its host's boilerplate lines, its statistics and whether to keep it.
 
     Lines are normalised and hashed with their host. A line found in more than
     ``max_share`` of the different texts of one host, and in more than ``max_documents`` of
@@ -61,17 +65,18 @@ def line_quality(docs: DataFrame, max_documents: int = 3, max_share: float = 0.0
     is given; the count keeps a host of few texts from losing lines that two of them share by
     chance. Copies of one text count once, so a copied text doesn't turn its own lines into
     boilerplate.
-    Boilerplate lines count as removed, and a document is rejected when they leave less
+    Boilerplate lines are removed, and a document is rejected when they leave less
     than ``min_left`` of its characters. So is one that fails the base rules: fewer than
     ``min_words`` words, or over ``max_repeated_percent`` of them in repeated windows.
 
     Returns one row per input row: the id, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``boilerplate_chars``, ``line_chars``,
-    ``base_failed`` and ``kept``. A null text counts as empty and fails; a null host is a
+    ``base_failed``, ``kept`` and ``clean_text``, the text without its boilerplate lines; the
+    statistics are those of the whole text. A null text counts as empty and fails; a null host is a
     host of its own. Other columns are ignored.
 
-    The texts are read once. What follows works on a table of line hashes in the shared
-    work folder; the boilerplate lines are written there too, so that Spark knows their
+    The texts are read once. What follows works on a table of texts and line hashes in the
+    shared work folder, of which the texts are read only if ``clean_text`` is used; the boilerplate lines are written there too, so that Spark knows their
     size before it chooses between a broadcast and a shuffled join.
     """
     spark = docs.sparkSession
@@ -82,16 +87,15 @@ def line_quality(docs: DataFrame, max_documents: int = 3, max_share: float = 0.0
         F.filter(F.split(text, "\n", -1), lambda line: line.rlike(NOT_SPACE)).alias("lines"))
     host = F.col("host")
     measured = parts.select(
-        "row", "id", F.xxhash64("text").alias("text_key"), F.xxhash64(host).alias("host_key"),
+        "row", "id", "host", "text", F.xxhash64("text").alias("text_key"), F.xxhash64(host).alias("host_key"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         bind(F.transform("words", lambda w: F.xxhash64(w)), lambda keys: repeated_words(keys)).alias("n_repeat_words"),
-        F.transform("lines", lambda line: F.struct(F.xxhash64(host, normalised_line(line)).alias("key"),
-                                                   F.length(line).alias("chars"))).alias("lines"))
+        F.transform("lines", lambda line: F.struct(line_key(host, line).alias("key"), F.length(line).alias("chars"))).alias("lines"))
     work = new_work_dir(spark, "line-quality")
-    measured.write.parquet(f"{work}/documents")
+    measured.write.option("compression", "zstd").parquet(f"{work}/documents")
     table = spark.read.parquet(f"{work}/documents")
 
     # Only on hosts with more texts than this does the share ask for more than the count.
@@ -103,13 +107,16 @@ def line_quality(docs: DataFrame, max_documents: int = 3, max_share: float = 0.0
      .where(F.col("documents") > max_documents).join(hosts, "host_key", "left")
      .where(F.col("documents") > F.coalesce(F.col("texts") * max_share, F.lit(0.0))).select("key").write.parquet(f"{work}/boilerplate"))
     boilerplate = spark.read.parquet(f"{work}/boilerplate")
-    removed = lines.join(boilerplate, "key", "left_semi").groupBy("row").agg(F.sum("chars").alias("boilerplate_chars"))
+    removed = lines.join(boilerplate, "key", "left_semi").groupBy("row").agg(
+        F.sum("chars").alias("boilerplate_chars"), F.collect_set("key").alias("removed"))
 
     line_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
+    kept_lines = F.filter(F.split("text", "\n", -1), lambda line: ~F.array_contains("removed", line_key(host, line)))
+    clean = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept_lines, "\n"))
     left = F.col("line_chars") - F.col("boilerplate_chars")
     return (table.withColumn("line_chars", line_chars).drop("lines", "text_key", "host_key").join(removed, "row", "left")
             .withColumn("boilerplate_chars", F.coalesce("boilerplate_chars", F.lit(0)).cast("long"))
             .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "boilerplate_chars", "line_chars", failed.alias("base_failed"),
-                    (~failed & (left >= min_left * F.col("line_chars"))).alias("kept")))
+                    (~failed & (left >= min_left * F.col("line_chars"))).alias("kept"), clean.alias("clean_text")))

@@ -51,6 +51,9 @@ def test_lines_repeated_on_a_host_are_removed(spark):
     got = {r.doc_id: r for r in line_frequency.line_quality(docs, max_documents=5, max_repeated_percent=100).collect()}
     assert all(got[k].kept and got[k].boilerplate_chars == len(footer) for k in range(6))
     assert not any(got[10 + k].kept for k in range(6))
+    assert [got[k].clean_text for k in range(6)] == own[:6]
+    assert [got[10 + k].clean_text for k in range(6)] == [""] * 6  # digits don't tell the short lines apart
+    assert got[20].clean_text == f"{own[7]}\n{footer}"
     assert got[20].boilerplate_chars == 0  # the footer is rare on this host
     assert all(got[k].kept for k in (20, 21, *range(30, 36)))  # copies of one text count once
 
