@@ -7,6 +7,29 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.line_frequency import bind
 
+# Characters of an international bank account number, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Account numbers in one piece or in groups of four. They end at their country's length,
+    so that words and numbers behind them aren't taken in; other countries' may have any length."""
+    def of_length(n: int, countries: str) -> str:
+        groups, rest = divmod(n - 4, 4)
+        last = rf"\x20[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries})[0-9]{{2}}(?:[A-Z0-9]{{{n - 4}}}|(?:\x20[A-Z0-9]{{4}}){{{groups}}}{last})"
+
+    known = "|".join(ACCOUNT_LENGTHS.values())
+    other = rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|(?:\x20[A-Z0-9]{{4}}){{2,7}}(?:\x20[0-9]{{1,3}})?)"
+    choices = "|".join([of_length(n, countries) for n, countries in ACCOUNT_LENGTHS.items()] + [other])
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{choices})(?![A-Za-z0-9])"
+
+
 # Possessive quantifiers and the look-behinds keep the search linear on long runs of
 # letters or digits; they don't change which matches are found.
 PATTERNS = {
@@ -14,7 +37,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[0-9]{1,3})?)(?![A-Za-z0-9])",
+    "iban": account_pattern(),
     "short_card": r"[0-9](?:[\x20-]?[0-9])++",
 }
 KINDS = tuple(PATTERNS)
@@ -87,8 +110,9 @@ def spans_of_kind(text: Column, kind: str, threshold: float) -> Column:
         return F.arrays_zip(walked["starts"].alias("start"), matches.alias("match"))
 
     def scored(found: Column) -> Column:
-        near = F.lower(F.substring(text, F.greatest(F.lit(1), found["start"] + 1 - CONTEXT_CHARS),
-                                   F.least(found["start"], F.lit(CONTEXT_CHARS))))
+        before = F.substring(text, F.greatest(F.lit(1), found["start"] + 1 - CONTEXT_CHARS), F.least(found["start"], F.lit(CONTEXT_CHARS)))
+        behind = F.substring(text, found["start"] + F.length(found["match"]) + 1, F.lit(CONTEXT_CHARS))
+        near = F.lower(F.concat(before, F.lit("\n"), behind))
         score = F.lit(SCORES[kind]) + F.when(near.rlike(CONTEXT[kind]), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), found["start"].alias("start"),
                         (found["start"] + F.length(found["match"])).alias("end"), F.least(score, F.lit(1.0)).alias("score"))

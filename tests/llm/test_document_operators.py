@@ -104,6 +104,11 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert kinds("DE89 3704 0044 0532 0130 00, GB82WEST12345698765432, DE88370400440532013000") == ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
     assert kinds("my card 378282246310005") == ["378282246310005"]
     assert kinds("part no. 378282246310005") == []
+    assert kinds("378282246310005 (Amex)") == ["378282246310005"]
+    for behind in (" BANK", " 2024-05-01", " 15 May", "", " BE68 5390 0754 7034"):
+        assert kinds(f"AT61 1904 3002 3457 3201{behind}")[0] == "AT61 1904 3002 3457 3201"
+    assert kinds("BE68 5390 0754 7034 15 May, AT61 1904 3002 3457 3201 BE68 5390 0754 7034") == [
+        "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034"]
 
 
 def test_masking_hides_every_span(spark):
