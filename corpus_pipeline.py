@@ -22,10 +22,11 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sets ``lang`` to the predicted language and drops documents without any letters."""
+    """Sets ``lang`` to the predicted language and drops documents without any letters.
+    Where no document has a language to learn from, it is ``und`` for all that are kept."""
     model = languages.fit(docs)
     found = packed(docs).select("doc", languages.predicted_language(model, docs, F.col("doc.text")).alias("found"))
-    return (found.where(F.col("found.lang") != languages.UNKNOWN)
+    return (found.where("found.letters")
             .select(F.col("doc").withField("lang", F.col("found.lang")).alias("doc")).select("doc.*"))
 
 

@@ -63,6 +63,9 @@ class LanguageModel:
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
+    def has_letters(self, text: str | None) -> bool:
+        return any(len(buckets) for buckets in ngram_buckets(text, self.codes))
+
 
 def fit(labelled: DataFrame, rows_per_language: int = 10_000, smoothing: float = 0.5, text_col: str = "text",
         lang_col: str = "lang") -> LanguageModel:
@@ -103,13 +106,15 @@ def fit(labelled: DataFrame, rows_per_language: int = 10_000, smoothing: float =
 
 
 def predicted_language(model: LanguageModel, docs: DataFrame, text: Column) -> Column:
-    """Struct (lang, score) of each text's prediction, with the model broadcast to the tasks of ``docs``."""
+    """Struct (lang, score, letters) of each text's prediction, with the model broadcast to the tasks of ``docs``.
+    ``letters`` tells whether the text has any: ``und`` may also mean that the model knows no language."""
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.priors, model.weights, model.codes))
 
     def predict(texts: pd.Series) -> pd.DataFrame:
         here = LanguageModel(*shared.value)
-        return pd.DataFrame([here.predict(t) for t in texts], columns=["lang", "score"])
+        found = pd.DataFrame([here.predict(t) for t in texts], columns=["lang", "score"])
+        return found.assign(letters=[lang != UNKNOWN or here.has_letters(t) for lang, t in zip(found["lang"], texts)])
 
     predict.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
     # Declared so that a filter on the prediction doesn't make Spark predict twice.
-    return F.pandas_udf(predict, "lang string, score double").asNondeterministic()(text)
+    return F.pandas_udf(predict, "lang string, score double, letters boolean").asNondeterministic()(text)

@@ -135,6 +135,13 @@ def test_schema_checks():
     assert tool_calls.schema_errors([], schema) == ["$: not of type object"]
 
 
+def test_documents_without_known_languages_are_kept(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "the river", None), (2, "42 !", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.with_language(spark, docs, "").collect())) == [(1, "the river", "und"), (4, "日本", "und")]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of vocabularies in TOKENIZER_DIR")
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
