@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -47,31 +48,85 @@ class LicenceIndex:
 
     def scan(self, text: str | None) -> list[dict]:
         """The licences stated in a text, each with its best score, by name."""
-        found: dict[str, float] = {}
+        hits, paragraphs = [], []
         for paragraph in (text or "").split("\n\n"):
-            lines = []
+            passages, lines = [], []
             for line in paragraph.split("\n"):
                 sentences = [words_of(s) for s in SENTENCE_END.split(line)]
                 lines.append([w for s in sentences for w in s])
-                self.add(found, sentences)
+                passages += sentences
                 if len(sentences) > 1:
-                    self.add(found, lines[-1:])
+                    passages.append(lines[-1])
+            words = [w for line in lines for w in line]
             if len(lines) > 1:
-                self.add(found, [[w for line in lines for w in line]])
+                passages.append(words)
+            if words:
+                hits += [(score, name, len(paragraphs), len(paragraphs)) for name, score in self.matches(passages)]
+                paragraphs.append(words)
+        found: dict[str, float] = {}
+        runs = self.runs(paragraphs)
+        for score, name, _, _ in without_overlaps(hits + runs) if runs else hits:
+            found[name] = max(score, found.get(name, 0))
         return [{"licence": name, "score": score} for name, score in sorted(found.items())]
 
-    def add(self, found: dict[str, float], passages: list[list[bytes]]) -> None:
+    def matches(self, passages: list[list[bytes]]) -> Iterator[tuple[str, float]]:
         for words in passages:
             # Repeated pairs count once, so a passage that is too long by words may still fit.
             pairs = set(zip(words, words[1:]))
             if len(pairs) <= self.most and (hit := self.best(pairs)):
-                found[hit[0]] = max(hit[1], found.get(hit[0], 0))
+                yield hit
+
+    def runs(self, paragraphs: list[list[bytes]]) -> list[tuple[float, str, int, int]]:
+        """Runs of two or more adjacent paragraphs close to a template: (score, name, first, last).
+
+        A run shares no more pairs with a template than the whole text does, so only the
+        templates of which the text has enough pairs are compared with its runs.
+        """
+        if len(paragraphs) < 2:
+            return []
+        # Each paragraph's pairs with the one that leads to it from the paragraph before.
+        inner = [set(zip(words, words[1:])) for words in paragraphs]
+        joints = [(a[-1], b[0]) for a, b in zip(paragraphs, paragraphs[1:])]
+        shared = Counter()
+        for pair in set(joints).union(*inner) & self.having.keys():
+            shared.update(self.having[pair])
+        near = {k for k, n in shared.items() if n * self.factor >= self.sizes[k] - 1e-6}
+        if not near:
+            return []
+        most, hits = max(self.sizes[k] for k in near) * self.factor, []
+        for first in range(len(paragraphs) - 1):
+            pairs, shared = set(), Counter()
+            for last in range(first, len(paragraphs)):
+                new = inner[last] - pairs
+                if last > first and joints[last - 1] not in pairs:
+                    new.add(joints[last - 1])
+                pairs |= new
+                if len(pairs) > most:
+                    break
+                for pair in new & self.having.keys():
+                    shared.update(self.having[pair])
+                if last > first:
+                    score, name = min((-2 * shared[k] / (len(pairs) + self.sizes[k]), self.names[k]) for k in near) if pairs else (0, "")
+                    if -score >= self.threshold:
+                        hits.append((-score, name, first, last))
+        return hits
+
+
+def without_overlaps(hits: list[tuple[float, str, int, int]]) -> list[tuple[float, str, int, int]]:
+    """The best hits: a run of paragraphs and what overlaps it are one statement, of which the
+    closest match counts. Passages of one paragraph may state several licences."""
+    kept: list[tuple[float, str, int, int]] = []
+    for hit in sorted(hits, key=lambda h: (-h[0], h[2] - h[3], h[1])):
+        _, _, first, last = hit
+        if all(last < a or b < first or (first == last and a == b) for _, _, a, b in kept):
+            kept.append(hit)
+    return kept
 
 
 def licence_statements(text: Column, threshold: float = 0.8, templates: dict[str, list[str]] | None = None) -> Column:
     """Licences stated in each text: an array of (licence, score), one entry for each licence.
 
-    Every paragraph, line and sentence is compared as a whole, whatever surrounds it. Case
+    Every sentence, line, paragraph and run of adjacent paragraphs is compared as a whole, whatever surrounds it. Case
     and punctuation don't count. Null and empty texts state none. ``templates`` maps a name to
     its wordings and defaults to common licences.
     """

@@ -272,6 +272,53 @@ def test_licences_are_found_whatever_surrounds_them(spark):
     assert [got[k] for k in range(len(rows))] == [["MIT"], ["Apache-2.0"], ["CC-BY-NC-4.0"], [], [], [], ["MIT"], [], ["GPL-3.0", "MIT"]]
 
 
+MIT_AS_PUBLISHED = """MIT License
+
+Copyright (c) 2020 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+GNU_NOTICE_AS_PUBLISHED = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+
+
+def test_licences_of_several_paragraphs():
+    index = licences.LicenceIndex(licences.TEMPLATES, 0.8)
+
+    def names(text):
+        return [x["licence"] for x in index.scan(f"A text of its own.\n\n{text}\n\nMore about the river and the mill.")]
+
+    assert names(MIT_AS_PUBLISHED) == ["MIT"]
+    assert names(GNU_NOTICE_AS_PUBLISHED) == ["GPL-3.0"]
+    assert names(GNU_NOTICE_AS_PUBLISHED.replace("GNU General", "GNU Affero General")) == ["AGPL-3.0"]
+    assert names(f"{MIT_AS_PUBLISHED}\n\nLicensed under CC BY 4.0.") == ["CC-BY-4.0", "MIT"]
+    assert names("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.") == ["CC-BY-ND-4.0"]
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"):
+        assert names(licences.TEMPLATES[name][-1]) == [name]
+
+
 def test_size_bounds_lose_no_licence():
     index = licences.LicenceIndex(licences.TEMPLATES, 0.6)
 
