@@ -12,6 +12,9 @@ Each module holds one operator over a table of documents (or conversations):
 * ``pieces``           SentencePiece ids by a streaming search, and their decoding
 * ``tool_calls``       tool calls linked to their results as canonical JSON
 * ``licences``         licence statements recognised by word bigrams
+* ``periodic_runs``    stretches that repeat the same words, and texts without the repeats
+* ``token_records``    token ids in binary record files with an offset index
+* ``lexical_search``   the best documents for each of a set of query texts
 
 ``jobs`` applies them to a folder of tables.
 """

@@ -4,16 +4,22 @@ returns one row per document with the figures that its operator's docstring defi
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import languages, licences, line_frequency, near_duplicates, personal_data, pieces, shards, token_edits
+from marketlake.llm import languages, licences, line_frequency, near_duplicates, personal_data, pieces, shards, token_edits, token_records
 from marketlake.llm.benchmark_search import benchmark_passages
+from marketlake.llm.lexical_search import best_documents
+from marketlake.llm.periodic_runs import periodic_runs
+from marketlake.session import new_work_dir
 
 SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 0
 HELD_OUT_FOLDS = 5
 
 
@@ -106,3 +112,32 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.size("found").cast("long").alias("n_licences"),
                         F.array_join(F.transform("found", lambda x: x["licence"]), ",").alias("licences"),
                         F.array_max(F.transform("found", lambda x: x["score"])).alias("best_score"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with the most repeats (of
+    equal ones the first), and digests of all runs and of the text without the repeats."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.collapsed")
+    # Runs come by start, then period, so only a run with more repeats takes the place of one before it.
+    best = F.reduce(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.get("runs", F.lit(0)),
+                    lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))), "")
+    digests = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.sha2(listed, 256).alias("runs_sha256"),
+                           F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return digests.select("doc_id", "n_runs", "best.start", "best.length", "best.period",
+                          F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def token_record_index(spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+    """Write every document's token ids to record files and read them back: the place of each
+    document's ids among all ids, their number, and a checksum of them."""
+    with open(vocabulary(BYTE_TOKENIZER, tokenizers), encoding="utf-8") as file:
+        definition = file.read()
+    index = token_records.write_token_records(documents(spark, folder), output or new_work_dir(spark, "token-records"), definition, END_ID)
+    read = token_records.read_token_records(index, lambda ids: (len(ids), zlib.crc32(ids.astype("<u4"))), "n_tokens long, ids_crc32 long")
+    return token_records.with_global_start(read).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def benchmark_search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return best_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
