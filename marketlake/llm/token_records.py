@@ -27,10 +27,11 @@ FRAME = 16  # bytes of a frame besides the payload
 HEADER = 12  # of which stand before the payload
 LANE = 256  # bytes that a checksum takes in at once
 READ = 64 << 20  # bytes that a reader holds at once, unless one record is longer
+BATCH = 32 << 20  # bytes of text that are encoded at once, unless one text is longer
 WORDS_KEPT = 1_000_000
-LONGEST_KEPT = 40
-# White space starts a token unless it is one space before something else.
-LONE_SPACE = re.compile(r"(?= \S)")
+CHARS_KEPT = 40_000_000
+TOGETHER = 50  # new words that are encoded as one text, which the tokenizer does fastest
+SPACE = "\u0120"  # how byte-level vocabularies write the space
 
 
 def _byte_table() -> np.ndarray:
@@ -123,50 +124,67 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.width = 2 if max(self.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1) <= 1 << 16 else 4
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.after_space = np.zeros(1 + max(vocabulary.values()), dtype=bool)
+        self.after_space[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
+        self.width = 2 if max(len(self.after_space), end_id + 1) <= 1 << 16 else 4
         self.end = end_id.to_bytes(self.width, "little")
-        self.known: dict[str, bytes] = {}  # words behind a space, without it
-
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=f"<u{self.width}").tobytes() for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
-
-    def words(self, words: list[str]) -> list[bytes]:
-        """Ids of words behind a space."""
-        if len(self.known) > WORDS_KEPT:
-            self.known = {}
-        found = [self.known.get(word) for word in words]
-        new = [k for k, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for k, ids in zip(some, self.encode_parts([f" {words[k]}" for k in some])):
-                found[k] = ids
-                if len(words[k]) <= LONGEST_KEPT:
-                    self.known[words[k]] = ids
+        self.forget()
+
+    def forget(self) -> None:
+        """Words behind a space, without it, by number; ``bounds`` says where each one's ids begin and end in ``ids``."""
+        self.known: dict[str, int] = {}
+        self.ids, self.bounds, self.chars = np.empty(0, dtype=f"<u{self.width}"), np.zeros(2, dtype=np.int64), 0
+
+    def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=self.ids.dtype) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The numbers of different words that don't start with white space."""
+        if len(self.known) > WORDS_KEPT or self.chars > CHARS_KEPT:
+            self.forget()
+        found = np.array([-1 if k is None else k for k in map(self.known.get, words)], dtype=np.int64)
+        unknown = np.flatnonzero(found < 0)
+        if len(unknown):
+            new = [words[k] for k in unknown.tolist()]
+            ids = np.concatenate(self.encode_texts([" " + " ".join(new[k:k + TOGETHER]) for k in range(0, len(new), TOGETHER)]))
+            found[unknown] = len(self.known) + np.arange(len(new))
+            self.bounds = np.concatenate([self.bounds[:len(self.known)], len(self.ids) + np.flatnonzero(self.after_space[ids]), [len(self.ids) + len(ids)]])
+            self.known.update(zip(new, found[unknown].tolist()))
+            self.ids, self.chars = np.concatenate([self.ids, ids]), self.chars + sum(map(len, new))
         return found
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text and the end id. A null text is empty."""
         rows = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
-        bounds, coded = rows.offsets.to_numpy(), rows.flatten().dictionary_encode()
-        words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
-        # The first word of a text has no space before it.
-        firsts = pc.list_element(rows, 0).to_pylist()
-        which[bounds[:-1]] = len(words) + np.arange(len(firsts))
-        spaced = np.array([not word or word[0].isspace() for word in words] + [False] * len(firsts))
-        ids = self.words(words) + self.encode_parts(firsts)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.width
-        starts, each = np.cumsum(sizes) - sizes, sizes[which]
-        to = np.concatenate([[0], np.cumsum(each)])
-        flat = np.frombuffer(b"".join(ids), dtype=f"<u{self.width}")[spans(starts[which], each)]
-        ends = to[bounds]
-        out = [flat[a:b].tobytes() + self.end for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-        # Texts with other white space behind a space are cut by the pattern.
-        for k in np.unique(np.searchsorted(bounds, np.flatnonzero(spaced[which]), side="right") - 1).tolist():
-            first, *rest = LONE_SPACE.split(texts[k].as_py())
-            out[k] = b"".join([*self.encode_parts([first]), *self.words([part[1:] for part in rest]), self.end])
+        edges, coded = rows.offsets.to_numpy(), rows.flatten().dictionary_encode()
+        which, start = coded.indices.to_numpy(), pc.utf8_slice_codeunits(coded.dictionary, 0, 1)
+        # Texts with other white space behind a space are encoded as a whole.
+        odd = pc.or_(pc.equal(start, ""), pc.utf8_is_space(start)).to_numpy(zero_copy_only=False)
+        number = np.zeros(len(odd), dtype=np.int64)
+        number[~odd] = self.numbers(coded.dictionary.filter(pa.array(~odd)).to_pylist())
+        starts, sizes = self.bounds[number], self.bounds[number + 1] - self.bounds[number]
+        uncut = odd[which]
+        uncut[edges[:-1]] = False  # the first word of a text has no space before it
+        whole = set((np.searchsorted(edges, np.flatnonzero(uncut), side="right") - 1).tolist())
+        firsts = [texts[k].as_py() if k in whole else word for k, word in enumerate(pc.list_element(rows, 0).to_pylist())]
+        out = []
+        for k, (first, a, b) in enumerate(zip(self.encode_texts(firsts), (edges[:-1] + 1).tolist(), edges[1:].tolist())):
+            rest = which[a:b] if k not in whole else which[:0]
+            out.append(first.tobytes() + self.ids[spans(starts[rest], sizes[rest])].tobytes() + self.end)
         return out
 
 
+def by_bytes(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Cuts an array of texts into slices (start, length) of about BATCH bytes."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(total, (total[first - 1] if first else 0) + BATCH, side="right")))
+        yield first, last - first
+        first = last
+
+
 def write_token_records(docs: DataFrame, path: str, definition: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every document, write record files in the order of the ids below ``path``, and
     return the index, stored as the Parquet table ``path``/index: the id (under its own name),
@@ -199,8 +217,8 @@ def write_token_records(docs: DataFrame, path: str, definition: str, end_id: int
         offset = start = 0
         with system.open_output_stream(f"{root}/{name}") as out:
             for batch in batches:
-                for at in range(0, batch.num_rows, 2000):
-                    rows = batch.slice(at, 2000)
+                for at, size in by_bytes(batch.column("text")):
+                    rows = batch.slice(at, size)
                     payloads = encoder.encode(rows.column("text"))
                     out.write(framed(payloads))
                     lengths = np.array([len(p) for p in payloads], dtype=np.int64)
