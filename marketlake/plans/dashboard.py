@@ -13,6 +13,7 @@ from marketlake.operators import coverage, snapshot
 from marketlake.operators import dashboard as board
 from marketlake.plans import lake
 from marketlake.session import new_work_dir, reliable_checkpoint
+from marketlake.sources.documents import of_series
 from marketlake.sources.sinks import write_json_document
 from marketlake.sources.tables import read_catalogue, read_instruments, read_observations
 
@@ -27,7 +28,7 @@ def dashboard_quotes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 
 def quotes_for(observations: DataFrame, catalogue: DataFrame) -> DataFrame:
     series = [r["series"] for r in catalogue.select("series").collect()]
-    latest = snapshot.latest_documents(observations, series)
+    latest = snapshot.latest_documents(of_series(observations, series))
     # One row per catalogue series; materialised because every section reads it.
     return reliable_checkpoint(snapshot.quote_projection(latest, catalogue))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import daily, fill, pivot, stats
 from marketlake.session import new_work_dir, reliable_checkpoint
+from marketlake.sources.documents import of_series
 from marketlake.sources.sinks import write_report
 from marketlake.sources.tables import read_catalogue, read_instruments, read_observations
 
@@ -31,9 +32,8 @@ def values_of(spark: SparkSession, folder: str) -> DataFrame:
 def catalogue_values(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     """Daily values of the catalogue series; shapes come from the registry."""
     series = catalogue_series(read_catalogue(spark, folder))
-    obs = read_observations(spark, folder)
-    values = daily.daily_values(obs.where(F.lower("collection").isin(*series)),
-                                read_instruments(spark, folder))
+    obs = of_series(read_observations(spark, folder), series)
+    values = daily.daily_values(obs, read_instruments(spark, folder))
     return values, series
 
 
@@ -41,7 +41,7 @@ def wide_view(spark: SparkSession, folder: str, category: str) -> DataFrame:
     """Daily wide table of one catalogue category built from the documents."""
     cat = read_catalogue(spark, folder)
     series = catalogue_series(cat, category)
-    obs = read_observations(spark, folder).where(F.lower("collection").isin(*series))
+    obs = of_series(read_observations(spark, folder), series)
     values = daily.daily_values(obs, cat.select(F.upper("series").alias("collection"), "shape"))
     return pivot.long_to_wide(values, series)
 

@@ -51,3 +51,11 @@ def distinct_documents(observations: DataFrame) -> DataFrame:
     distinct rows are distinct documents. That aggregates by hash, without sorting, and
     combines copies map-side first, so a hot group of copies never reaches one task whole."""
     return observations.distinct()
+
+
+def of_series(observations: DataFrame, series: list[str]) -> DataFrame:
+    """The documents of some series. How their collections are spelled is looked up first, in
+    the ``collection`` column alone; the documents are then filtered on that column as stored,
+    so the scan skips what can't hold them."""
+    spelled = observations.select("collection").distinct().where(series_key().isin(*series)).collect()
+    return observations.where(F.col("collection").isin(*sorted(r["collection"] for r in spelled)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import dashboard, documents, lake, statistics, studies
+from marketlake.plans import dashboard, documents, history, lake, nightly, statistics, studies
 from marketlake.streaming import jobs as streams
 
 from conftest import assert_same_rows, duck_rows, folder, spark_rows
@@ -43,6 +43,11 @@ CASES = {
     "observation_validation": (lake.observation_validation, lake.OBSERVATION_VALIDATION_SQL),
     "validation_stream": (streams.validation_stream, lake.OBSERVATION_VALIDATION_SQL),
     "observation_load": (lake.observation_load, lake.OBSERVATION_LOAD_SQL),
+    "won_prices": (history.won_prices, history.WON_PRICES_SQL),
+    "collection_gaps": (history.collection_gaps, history.COLLECTION_GAPS_SQL),
+    "monthly_bars": (history.monthly_bars, history.MONTHLY_BARS_SQL),
+    "risk_report": (history.risk_report, history.RISK_REPORT_SQL),
+    "nightly_load": (nightly.nightly_load, nightly.NIGHTLY_LOAD_SQL),
     "trailing_window": (studies.trailing_window, studies.TRAILING_WINDOW_SQL),
     "date_alignment": (studies.date_alignment, studies.DATE_ALIGNMENT_SQL),
     "recent_merge": (studies.recent_merge, studies.RECENT_MERGE_SQL),
