@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -94,9 +96,10 @@ class LicenceIndex:
         if not near:
             return []
         most, hits = max(self.sizes[k] for k in near) * self.factor, []
+        nearest = NextNew(inner, joints)
         for first in range(len(paragraphs) - 1):
-            pairs, shared = set(), Counter()
-            for last in range(first, len(paragraphs)):
+            pairs, shared, last = set(), Counter(), first
+            while last < len(paragraphs):
                 new = inner[last] - pairs
                 if last > first and joints[last - 1] not in pairs:
                     new.add(joints[last - 1])
@@ -105,20 +108,61 @@ class LicenceIndex:
                     break
                 for pair in new & self.having.keys():
                     shared.update(self.having[pair])
-                if last > first:
-                    score, name = min((-2 * shared[k] / (len(pairs) + self.sizes[k]), self.names[k]) for k in near) if pairs else (0, "")
+                # Paragraphs up to the next new pair leave the score as it is.
+                end = nearest.after(last, first)
+                if end - 1 > first and pairs:
+                    score, name = min((-2 * shared[k] / (len(pairs) + self.sizes[k]), self.names[k]) for k in near)
                     if -score >= self.threshold:
-                        hits.append((-score, name, first, last))
+                        hits += [(-score, name, first, to) for to in {max(last, first + 1), end - 1}]
+                last = end
         return hits
 
 
+class NextNew:
+    """Tells which paragraph next brings a pair of words that a run of paragraphs doesn't have yet."""
+
+    def __init__(self, inner: list[set], joints: list[tuple]):
+        # For each paragraph, the earliest of the places where its pairs stood last. A paragraph's own
+        # pairs have even places; the pair that leads to it, which a run starting there lacks, an odd one.
+        seen: dict[tuple, int] = {}
+        oldest = []
+        for k, pairs in enumerate(inner):
+            here = pairs | {joints[k - 1]} if k else pairs
+            oldest.append(min((seen.get(pair, -1) for pair in here), default=2 * k))
+            if k:
+                seen[joints[k - 1]] = 2 * k - 1
+            seen.update(dict.fromkeys(pairs, 2 * k))
+        self.least = [oldest]  # of 1, 2, 4, ... paragraphs from each one on
+        while 2 << len(self.least) - 1 <= len(oldest):
+            half, row = 1 << len(self.least) - 1, self.least[-1]
+            self.least.append([min(row[i], row[i + half]) if i + half < len(row) else row[i] for i in range(len(row))])
+
+    def after(self, last: int, first: int) -> int:
+        """The first paragraph behind ``last`` with a pair that isn't in ``first`` to ``last``; the number of paragraphs if none has."""
+        at, level = last + 1, 0
+        while at < len(self.least[0]):
+            if self.least[level][at] >= 2 * first:
+                at += 1 << level
+                level = min(level + 1, len(self.least) - 1)
+            elif level:
+                level -= 1
+            else:
+                return at
+        return len(self.least[0])
+
+
 def without_overlaps(hits: list[tuple[float, str, int, int]]) -> list[tuple[float, str, int, int]]:
     """The best hits: a run of paragraphs and what overlaps it are one statement, of which the
     closest match counts. Passages of one paragraph may state several licences."""
     kept: list[tuple[float, str, int, int]] = []
+    taken: list[tuple[int, int]] = []  # paragraphs of the kept hits, in order
     for hit in sorted(hits, key=lambda h: (-h[0], h[2] - h[3], h[1])):
         _, _, first, last = hit
-        if all(last < a or b < first or (first == last and a == b) for _, _, a, b in kept):
+        k = bisect_right(taken, (last, math.inf))  # those from here on begin behind the hit
+        if k and taken[k - 1] == (first, last) and first == last:
+            kept.append(hit)
+        elif not k or taken[k - 1][1] < first:
+            taken.insert(k, (first, last))
             kept.append(hit)
     return kept
 

@@ -53,6 +53,7 @@ CONTEXT = {
 }
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 40
+GROUP = 64  # matches whose positions are made together
 ALWAYS_KEPT = ("email", "ip", "card", "phone")
 BYTE_PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
@@ -93,6 +94,29 @@ def confirmed(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def running(values: Column, start: Column, length) -> Column:
+    """Where each of some values begins when they lie one after another from ``start`` on."""
+    return F.aggregate(values, F.struct(start.alias("at"), F.array().cast("array<int>").alias("starts")),
+                       lambda acc, x: F.struct((acc["at"] + length(x)).alias("at"), F.array_append(acc["starts"], acc["at"]).alias("starts")))["starts"]
+
+
+def match_starts(lengths: Column) -> Column:
+    """Positions of matches, given as (gap before it, match) in characters. Appending to an array copies
+    it, so the positions are made in groups: of the groups first, then of the matches in each."""
+    def of_groups(groups: Column) -> Column:
+        def size(group: Column) -> Column:
+            return F.aggregate(group, F.lit(0), lambda n, x: n + x["gap"] + x["match"])
+
+        inner = F.zip_with(groups, running(groups, F.lit(0), size), lambda group, start: running(group, start, lambda x: x["gap"] + x["match"]))
+        return F.zip_with(F.flatten(inner), F.flatten(groups), lambda start, x: start + x["gap"])
+
+    def grouped(all_lengths: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_lengths), F.lit(1)), F.lit(GROUP))
+        return bind(F.transform(firsts, lambda first: F.slice(all_lengths, first, F.lit(GROUP))), of_groups)
+
+    return bind(lengths, grouped)
+
+
 def spans_of_kind(text: Column, kind: str, threshold: float) -> Column:
     """The confirmed spans of one kind. Between the matches lie the pieces that
     splitting at the same pattern returns, so their lengths give the positions."""
@@ -102,12 +126,8 @@ def spans_of_kind(text: Column, kind: str, threshold: float) -> Column:
         gaps = F.split(text, pattern, -1)
         lengths = F.arrays_zip(F.transform(gaps, lambda g: F.length(g)).alias("gap"),
                                F.transform(matches, lambda m: F.length(m)).alias("match"))
-        walked = F.aggregate(
-            F.slice(lengths, F.lit(1), F.size(matches)),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
-            lambda acc, x: F.struct((acc["at"] + x["gap"] + x["match"]).alias("at"),
-                                    F.array_append(acc["starts"], acc["at"] + x["gap"]).alias("starts")))
-        return F.arrays_zip(walked["starts"].alias("start"), matches.alias("match"))
+        starts = match_starts(F.slice(lengths, F.lit(1), F.size(matches)))
+        return F.arrays_zip(starts.alias("start"), matches.alias("match"))
 
     def scored(found: Column) -> Column:
         before = F.substring(text, F.greatest(F.lit(1), found["start"] + 1 - CONTEXT_CHARS), F.least(found["start"], F.lit(CONTEXT_CHARS)))

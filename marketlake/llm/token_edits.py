@@ -89,23 +89,47 @@ class TokenCounter:
     def tree(self, text: str | None) -> TokenTree:
         return TokenTree.over(*self.leaves(text or ""))
 
-    def edit(self, text: str, tree: TokenTree, start: int, end: int, new: str) -> tuple[str, TokenTree]:
-        """Replace text[start:end]. Only the leaves that the edit touches are encoded again, and
-        those next to it when it reaches their border, where pre-tokens could now join."""
+    def edit(self, text: str, tree: TokenTree, edits: list[tuple[int, int, str]]) -> tuple[str, TokenTree]:
+        """Replace text[start:end] by the new text for every (start, end, new), given in order and
+        without overlaps. Only the leaves that the edits touch are encoded again, and those
+        next to them when an edit reaches their border, where pre-tokens could now join."""
         if not text:
+            new = "".join(new for _, _, new in edits)
             return new, self.tree(new)
-        first, left = tree.leaf_at(max(0, start - 1))
-        last, last_start = tree.leaf_at(min(end, len(text) - 1))
-        right = last_start + int(tree.chars[last + tree.leaves])
-        region = text[left:start] + new + text[end:right]
-        chars, tokens = self.leaves(region)
-        edited = text[:left] + region + text[right:]
-        if len(chars) <= last - first + 1:
-            for k in range(last - first + 1):
-                tree.put(first + k, *((chars[k], tokens[k]) if k < len(chars) else (0, 0)))
+        regions: list[list] = []  # first and last leaf, start and end, and the edits of leaves that are encoded together
+        for start, end, new in edits:
+            first, left = tree.leaf_at(max(0, start - 1))
+            last, last_start = tree.leaf_at(min(end, len(text) - 1))
+            right = last_start + int(tree.chars[last + tree.leaves])
+            if regions and first <= regions[-1][1]:
+                regions[-1][1], regions[-1][3] = max(last, regions[-1][1]), max(right, regions[-1][3])
+                regions[-1][4].append((start, end, new))
+            else:
+                regions.append([first, last, left, right, [(start, end, new)]])
+        parts, made, reached = [], [], 0
+        for first, last, left, right, inside in regions:
+            parts.append(text[reached:left])
+            region, at = [], left
+            for start, end, new in inside:
+                region += [text[at:start], new]
+                at = end
+            parts.append("".join([*region, text[at:right]]))
+            made.append((first, last, *self.leaves(parts[-1])))
+            reached = right
+        edited = "".join([*parts, text[reached:]])
+        if all(len(chars) <= last - first + 1 for first, last, chars, _ in made):
+            for first, last, chars, tokens in made:
+                for k in range(last - first + 1):
+                    tree.put(first + k, *((chars[k], tokens[k]) if k < len(chars) else (0, 0)))
             return edited, tree
-        old_chars, old_tokens = tree.chars[tree.leaves:], tree.tokens[tree.leaves:]
-        return edited, TokenTree.over([*old_chars[:first], *chars, *old_chars[last + 1:]], [*old_tokens[:first], *tokens, *old_tokens[last + 1:]])
+        leaves = []
+        for values, column in ((tree.chars, 2), (tree.tokens, 3)):
+            row, at = [], 0
+            for region in made:
+                row += [*values[tree.leaves + at:tree.leaves + region[0]].tolist(), *region[column]]
+                at = region[1] + 1
+            leaves.append([*row, *values[tree.leaves + at:].tolist()])
+        return edited, TokenTree.over(*leaves)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -155,8 +179,8 @@ def edited_text(spark: SparkSession, text: Column, tree: Column, edits: Column,
                 reached = min(max(edit["end"], start), len(text))
                 plain.append((start, reached, edit["text"] or ""))
             before = int(tree.tokens[1])
-            for edit in reversed(plain):  # from the end, so that the positions before stay right
-                text, tree = count.edit(text, tree, *edit)
+            if plain:
+                text, tree = count.edit(text, tree, plain)
             rows.append((text, tree.chars, tree.tokens, before, int(tree.tokens[1]), count.encoded))
         return pd.DataFrame(rows, columns=["text", "chars", "tokens", "n_tokens_before", "n_tokens", "chars_encoded"])
 

@@ -244,7 +244,7 @@ def test_edited_token_trees_equal_new_ones(spark):
             end = min(len(text), start + rng.choice((0, 1, 3, 50, 3000)))
             new = rng.choice(("", " ", "x", "  ", "\n", "'s", " new words here", "long " * 600))
             want = text[:start] + new + text[end:]
-            text, tree = counter.edit(text, tree, start, end, new)
+            text, tree = counter.edit(text, tree, [(start, end, new)])
             assert text == want
             assert (tree.chars[1], tree.tokens[1]) == (len(text), len(counter.encoding.encode_ordinary(text)))
             assert all(tree.tokens[n] == tree.tokens[2 * n] + tree.tokens[2 * n + 1] for n in range(1, tree.leaves))

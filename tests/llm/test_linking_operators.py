@@ -116,8 +116,9 @@ def test_tool_calls_are_linked_and_ordered(spark):
     results = [(1, 2, "a", "é"), (1, 3, "a", "later"), (1, 4, "b", "2"), (2, 2, "a", None), (1, 6, "c", "3"), (None, 2, "a", "x"), (9, 9, "q", "no call")]
     frame = tool_calls.linked_tool_calls(spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"),
                                          spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), TOOLS)
-    got = {(r.conv_id, r.call_id): r for r in frame.collect()}
-    assert len(got) == frame.count() == 14
+    rows = frame.collect()
+    got = {(r.conv_id, r.call_id): r for r in rows}
+    assert len(got) == 14 and len(rows) == 15  # the call that is there twice keeps both rows
     assert [got[1, c].step for c in "abcdef"] == [0, 2, 1, None, None, None]
     assert [got[1, c].status for c in "abcdef"] == ["ok", "ok", "ok", "circular", "circular", "circular"]
     assert got[1, "a"].record == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"é"}'
