@@ -43,7 +43,7 @@ def append_changes(spark: SparkSession, path: str, new: DataFrame, series: list[
     last = stored(spark, path, f"date date, {columns}, load bigint").agg(F.max("load")).first()[0]
     # One row a day at most; it is materialised since it is compared, counted and written.
     changed = reliable_checkpoint(new.select("date", *series).exceptAll(wide_table(spark, path, series)))
-    if last is None or not changed.isEmpty():
+    if not changed.isEmpty():
         changed.withColumn("load", F.lit((last or 0) + 1).cast("long")).coalesce(1).write.mode("append").parquet(path)
 
 
@@ -58,7 +58,7 @@ def load_documents(spark: SparkSession, observations: DataFrame, instruments: Da
     failing = checked.where("reason IS NOT NULL").select("collection", "_id", "reason")
     known = stored(spark, f"{path}/quarantine", "collection string, _id string, reason string")
     fresh = reliable_checkpoint(failing.join(known, ["collection", "_id", "reason"], "left_anti"))
-    if known.isEmpty() or not fresh.isEmpty():
+    if not fresh.isEmpty():
         fresh.write.mode("append").parquet(f"{path}/quarantine")
 
     latest = daily.daily_latest(checked.where("reason IS NULL"), columns=("_id", "date", "close", "rate"))

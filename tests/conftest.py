@@ -30,6 +30,7 @@ def spark():
     work = tempfile.mkdtemp(prefix="marketlake-tests-")
     session = local_session("marketlake-tests", cores=4, shuffle_partitions=4, checkpoint_dir=work)
     session.sparkContext.setCheckpointDir(work)
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")  # tests look for filters in whole plans
     yield session
     session.stop()
 
