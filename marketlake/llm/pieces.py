@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"  # how a model's pieces write a space
 SPACED_WORD = re.compile(" +[^ ]*")
-# Longer words are encoded as a stream.
-SHORT = 40
-# Longer words, and longer beginnings of words, rarely come again: they aren't remembered.
+# Longer words rarely come again: they aren't remembered.
 KEPT = 9
 MEMORY = 1_000_000
 ROWS = 256
@@ -49,8 +47,6 @@ class PieceEncoder:
         self.longest = max(map(len, self.ids))
         # Without pieces that have a space behind another character, every word is encoded on its own.
         self.words_apart = not any(" " in piece.lstrip(" ") for piece in self.ids)
-        # Every beginning of a piece, and whether it is a piece itself.
-        self.starts = {piece[:k]: False for piece in self.ids for k in range(1, len(piece))} | dict.fromkeys(self.ids, True)
         self.spines: dict[str, tuple[list[str], list[str]]] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         lengths: dict[str, set[int]] = {}
@@ -58,7 +54,6 @@ class PieceEncoder:
             lengths.setdefault(piece[-2:], {1}).add(len(piece))
         self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.own = {piece: piece for piece in self.ids}
-        self.backpointers: dict[str, str] = {}
         self.memo = WordMemo(self)
 
     def merged(self, symbols: list[str]) -> tuple[list[str], tuple[str, str] | None]:
@@ -109,19 +104,19 @@ class PieceEncoder:
 
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of ``text`` (a word with the space before it), each as soon as it is final."""
-        starts, follows = self.starts, self.follows
+        pieces, follows, lengths = self.own, self.follows, self.lengths
         last = [""]  # last[k]: last piece up to position start + k
-        start, size = 0, len(text)
-        for begin in range(size):
-            before = last[begin - start]
-            last += [""] * (min(size, begin + self.longest) - start + 1 - len(last))
-            for end in range(begin + 1, size + 1):
-                piece = text[begin:end]
-                whole = starts.get(piece)
-                if whole is None and end > begin + 1:
-                    break
-                if whole is False and end > begin + 1 or last[end - start]:
+        start = 0
+        for end in range(1, len(text) + 1):
+            for length in lengths.get(text[max(0, end - 2):end], (1,)):
+                if length > end:
                     continue
+                piece = pieces.get(text[end - length:end])  # the vocabulary's own string, shared by all that refer to it
+                if piece is None:
+                    if length > 1:
+                        continue
+                    piece = text[end - 1]
+                before = last[end - length - start]
                 if before:
                     fits = follows.get((before, piece))
                     if fits is None:
@@ -129,51 +124,18 @@ class PieceEncoder:
                 else:
                     fits = bool(self.edges(piece)[0])
                 if fits:
-                    last[end - start] = piece
-            if begin + 1 - start > 8 * self.longest:
-                done = self.converged(last, begin + 1 - start)
+                    last.append(piece)
+                    break
+            if len(last) > 2 * self.longest:
+                done = self.converged(last)
                 if done:
                     yield from self.path(last, done)
                     start, last = start + done, last[done:]  # last[0] stays: what follows must fit it
         yield from self.path(last, len(last) - 1)
 
-    def last_piece(self, text: str) -> str:
-        """The last piece in the encoding of a short text. It depends on this text alone, so
-        words with the same beginning share their backpointers."""
-        known = self.backpointers.get(text)
-        if known:
-            return known
-        for length in self.lengths.get(text[-2:], (1,)):
-            if length > len(text):
-                continue
-            piece = self.own.get(text[-length:])  # the vocabulary's own string, shared by all that refer to it
-            if piece is None:
-                if length > 1:
-                    continue
-                piece = text[-1]
-            if length == len(text):
-                fits = bool(self.edges(piece)[0])
-            else:
-                before = self.last_piece(text[:-length])
-                fits = self.follows.get((before, piece))
-                if fits is None:
-                    fits = self.follows[before, piece] = self.may_follow(before, piece)
-            if fits:
-                if len(text) <= KEPT:
-                    self.backpointers[text] = piece
-                return piece
-        raise ValueError(f"no encoding of {text!r}")
-
-    def short_word(self, word: str) -> list[str]:
-        found = []
-        while word:
-            found.append(self.last_piece(word))
-            word = word[:-len(found[-1])]
-        return found[::-1]
-
-    def converged(self, last: list[str], end: int) -> int:
-        """The last boundary that the paths to all positions that a new piece can start from, or end behind, share."""
-        ends = {end, *(k for k in range(end + 1 - self.longest, len(last)) if last[k])}
+    def converged(self, last: list[str]) -> int:
+        """The last boundary that the paths to all positions that a new piece can start from share."""
+        ends = set(range(len(last) - self.longest, len(last)))
         while len(ends) > 1:
             newest = max(ends)
             ends.remove(newest)
@@ -199,14 +161,13 @@ class PieceEncoder:
             words = [word[1:] for word in SPACED_WORD.findall(f" {text}")]
         else:
             words = text.split(" ")
-        if len(self.memo) + len(self.backpointers) > MEMORY:
-            for table in (self.memo, self.follows, self.backpointers):
+        if len(self.memo) > MEMORY:
+            for table in (self.memo, self.follows):
                 table.clear()
         return np.fromiter(chain.from_iterable(map(self.memo.__getitem__, words)), dtype=np.int32)
 
     def word_ids(self, word: str) -> tuple[int, ...]:
-        found = self.short_word(word) if len(word) <= SHORT else self.stream(word)
-        return tuple([i for piece in found for i in self.piece_ids(piece)])
+        return tuple([i for piece in self.stream(word) for i in self.piece_ids(piece)])
 
     def piece_ids(self, piece: str) -> list[int]:
         """A character that isn't in the vocabulary is written as its bytes."""

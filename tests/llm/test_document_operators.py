@@ -221,11 +221,13 @@ def test_pieces_equal_those_of_the_library(spark):
 
 
 @needs_vocabulary
-def test_streamed_pieces_are_those_of_short_words():
-    encoder = pieces.PieceEncoder(pieces.read_model(os.path.join(TOKENIZERS, "piece_bpe_32k.model")))
-    for text in filter(None, texts()):
-        for word in text.split():
-            assert list(encoder.stream(word[:40])) == encoder.short_word(word[:40])
+def test_streamed_pieces_of_long_words():
+    import random
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    library, encoder, rng = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceEncoder(pieces.read_model(path)), random.Random(1)
+    for _ in range(300):
+        word = "".join(rng.choice("etaoinshrdlu"[:rng.randint(1, 12)]) for _ in range(rng.randint(1, 400)))
+        assert encoder.encode(word).tolist() == library.encode(word), word
     stream = encoder.stream("abcdefghij" * 1000)
     assert next(stream)  # pieces come before the end of the text
 
