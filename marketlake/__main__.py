@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from marketlake.plans import dashboard, documents, lake, statistics, studies
+from marketlake.plans import dashboard, documents, history, lake, nightly, statistics, studies
 from marketlake.session import local_session
 from marketlake.streaming import jobs as streams
 
@@ -25,7 +25,7 @@ from marketlake.streaming import jobs as streams
 def find_job(name: str):
     """The job function of this name. A dotted name gives its module below the package, such as ``llm.jobs.corpus_shards``."""
     module, _, function = name.rpartition(".")
-    places = [importlib.import_module(f"marketlake.{module}")] if module else [dashboard, documents, lake, statistics, studies, streams]
+    places = [importlib.import_module(f"marketlake.{module}")] if module else [dashboard, documents, history, lake, nightly, statistics, studies, streams]
     for place in places:
         job = getattr(place, function, None)
         if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "folder"]:
