@@ -50,6 +50,14 @@ def latest_documents(observations: DataFrame, series: list[str] | None = None) -
                            for c in DOCUMENT_FIELDS])
 
 
+def running_latest(observations: DataFrame, series: list[str]) -> DataFrame:
+    """``latest_documents`` as an aggregate, which a stream can keep up to date."""
+    fields = [nan_to_null(c).alias(c) if c in DOUBLE_FIELDS else F.col(c) for c in DOCUMENT_FIELDS]
+    docs = observations.withColumn("series", series_key()).where(F.col("series").isin(*series))
+    latest = docs.groupBy("series").agg(F.max_by(F.struct("_id", "date", *fields), F.struct("date", "_id")).alias("doc"))
+    return latest.select("series", "doc.*")
+
+
 def latest_as_of(observations: DataFrame, as_of, series: list[str] | None = None) -> DataFrame:
     """Latest dated document per series among those dated at or before ``as_of``."""
     dated = observations.where(F.col("date").isNotNull() & (F.col("date") <= F.lit(as_of)))

@@ -1,19 +1,15 @@
 """Lake jobs: the partitioned document table, the keyed daily table and
 validation into clean and quarantine tables.
 
-The daily table is keyed by (series, day) and holds, for every key, the
-latest document merged so far. A merge reads only the month partitions its
-batch touches (partition pruning), combines them with the batch, reduces to one
-document per key and commits the touched months as a new version of the
-table; nothing is overwritten or removed. Merging is a maximum, and a committed
-batch id is never merged again, so replaying a batch changes nothing and a
-restarted run skips what is already in.
+The daily table is keyed by (series, day). A merge appends the latest document
+of each key in its batch, and of all rows of a key the latest document holds. The
+result is a maximum, so it doesn't depend on the order of batches, and merging one
+again changes nothing. Nothing is overwritten or removed; to drop the rows that
+no longer hold, write ``read_daily_table`` to a new path.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +19,8 @@ from marketlake.operators.ranking import latest_first, latest_per_key
 from marketlake.schemas import DOCUMENT_FIELDS, OBSERVATION_SCHEMA
 from marketlake.session import new_work_dir, reliable_checkpoint
 from marketlake.sources import documents as docs
-from marketlake.sources import versioned
 from marketlake.sources.sinks import write_partitioned
-from marketlake.sources.tables import read_instruments, read_observations
+from marketlake.sources.tables import read_instruments, read_observations, read_stored
 
 DAILY_COLUMNS = ("series", "day", "_id", "date", "open", "high", "low", "close", "volume", "rate",
                  "unit_name")
@@ -54,66 +49,24 @@ def observation_load(spark: SparkSession, folder: str, output: str | None = None
     return write_partitioned(table, path, ("category", "year"), ("series", "date")).select(*LOAD_COLUMNS)
 
 
-def merged_batches(spark: SparkSession, table: str) -> set[int]:
-    """Ids of the batches already merged into the keyed table at ``table``."""
-    return versioned.committed_ids(spark, table)
-
-
-def merge_latest(spark: SparkSession, table: str, rows: DataFrame, keys, order,
-                 partition_by: str | None = None, batch_id: int | None = None) -> bool:
-    """Merge ``rows`` into the keyed table at ``table``: per key, the first row in
-    ``order`` over the table and the rows wins. The result is committed as a new
-    version for ``batch_id`` (by default the next id); a batch id already
-    committed changes nothing and returns False.
-
-    With ``partition_by``, only the partitions the rows touch are read, merged
-    and written; the other partitions keep their current version.
-    """
-    batch_id = versioned.next_id(spark, table) if batch_id is None else batch_id
-    if batch_id in versioned.committed_ids(spark, table):
-        return False
-    incoming = reliable_checkpoint(latest_per_key(rows, keys, order))
-    parts = None
-    if partition_by is not None:
-        parts = sorted(r[0] for r in incoming.select(partition_by).distinct().collect())
-    current = versioned.current(spark, table, partition_by, parts)
-    merged = incoming
-    if current is not None:
-        both = current.select(*incoming.columns).unionByName(incoming)
-        merged = latest_per_key(both, keys, order)
-    if partition_by is not None:
-        merged = merged.repartitionByRange(partition_by, *keys)
-    return versioned.commit(spark, table, batch_id, merged, partition_by, parts)
-
-
-def merge_daily_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int | None = None) -> bool:
-    """Merge a batch of raw documents into the daily table at ``table``, keyed by
-    series and UTC day and partitioned by month."""
-    rows = daily.daily_latest(batch).withColumn("month", F.date_format("day", "yyyy-MM"))
-    return merge_latest(spark, table, rows, ["series", "day"], latest_first(), "month", batch_id)
-
-
-def merge_batches(spark: SparkSession, table: str, batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
-    """Merge numbered batches in turn, skipping those already merged, and return the table."""
-    done = merged_batches(spark, table)
-    for batch_id, batch in batches:
-        if batch_id not in done:
-            merge_daily_batch(spark, table, batch, batch_id)
-    return read_daily_table(spark, table)
+def merge_daily_batch(table: str, batch: DataFrame) -> None:
+    """Merge a batch of raw documents into the daily table at ``table``."""
+    rows = daily.daily_latest(batch).select(*DAILY_COLUMNS)
+    # Files hold ranges of days, so that readers of some days skip the others.
+    rows.repartitionByRange("day", "series").write.mode("append").parquet(table)
 
 
 def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
-    """The daily table's rows, or an empty table before the first merge."""
-    current = versioned.current(spark, table, "month")
-    if current is None:
-        return daily.daily_latest(spark.createDataFrame([], OBSERVATION_SCHEMA))
-    return current.select(*DAILY_COLUMNS)
+    """The document that holds for each series and day, or no rows before the first merge."""
+    schema = daily.daily_latest(spark.createDataFrame([], OBSERVATION_SCHEMA)).select(*DAILY_COLUMNS).schema
+    return latest_per_key(read_stored(spark, table, schema), ["series", "day"], latest_first())
 
 
 def observation_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The documents merged as one arriving batch into a new daily table."""
+    """The documents merged as one arriving batch into the daily table at ``output``, by default a new one."""
     table = output or new_work_dir(spark, "observation_upsert")
-    return merge_batches(spark, table, [(0, read_observations(spark, folder))])
+    merge_daily_batch(table, read_observations(spark, folder))
+    return read_daily_table(spark, table)
 
 
 def validated_documents(observations: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -122,37 +75,37 @@ def validated_documents(observations: DataFrame, instruments: DataFrame) -> Data
 
 
 def write_validated(checked: DataFrame, path: str, batch_id: int = 0) -> DataFrame:
-    """Commit validated documents in one pass as batch ``batch_id`` of the table at
-    ``path``, partitioned by ``outcome``: ``clean`` holds the passing documents,
-    ``quarantine`` the failing ones with their reason. Returns the quarantine of
-    all committed batches."""
-    out = checked.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("clean"))
-                             .otherwise(F.lit("quarantine"))).drop("shape")
-    versioned.commit(out.sparkSession, path, batch_id, out, "outcome")
-    return quarantine_of(out.sparkSession, path)
+    """Append validated documents to the table at ``path`` in one pass: the passing ones as
+    outcome ``clean``, the failing ones with their reason as ``quarantine``. Returns the
+    quarantine of all batches.
+
+    If ``batch_id`` was written before, in whole or in part, only its missing documents are added.
+    """
+    spark = checked.sparkSession
+    written = read_stored(spark, f"{path}/batch={batch_id}", OBSERVATION_SCHEMA).select(
+        F.col("collection").alias("held_collection"), F.col("_id").alias("held_id"))
+    if not written.isEmpty():
+        checked = checked.join(written, F.col("collection").eqNullSafe(F.col("held_collection"))
+                               & F.col("_id").eqNullSafe(F.col("held_id")), "left_anti")
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    out = checked.drop("shape").withColumns({"batch": F.lit(batch_id), "outcome": outcome})
+    out.write.mode("append").partitionBy("batch", "outcome").parquet(path)
+    return quarantine_of(spark, path)
 
 
-def _outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame | None:
-    table = versioned.every_version(spark, path)
-    if table is None or "outcome" not in table.columns:
-        return None
-    return table.where(F.col("outcome") == outcome)
+def _outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    schema = f"{OBSERVATION_SCHEMA.toDDL()}, reason string, batch bigint, outcome string"
+    return read_stored(spark, path, schema).where(F.col("outcome") == outcome)
 
 
 def quarantine_of(spark: SparkSession, path: str) -> DataFrame:
-    """Failing documents with their reason, from every committed batch."""
-    rows = _outcome(spark, path, "quarantine")
-    if rows is None:
-        return spark.createDataFrame([], "collection string, _id string, reason string")
-    return rows.select("collection", "_id", "reason")
+    """Failing documents with their reason, from every batch."""
+    return _outcome(spark, path, "quarantine").select("collection", "_id", "reason")
 
 
 def clean_of(spark: SparkSession, path: str) -> DataFrame:
-    """Passing documents with their stored fields, from every committed batch."""
-    rows = _outcome(spark, path, "clean")
-    if rows is None:
-        return spark.createDataFrame([], OBSERVATION_SCHEMA)
-    return rows.select(*OBSERVATION_SCHEMA.fieldNames())
+    """Passing documents with their stored fields, from every batch."""
+    return _outcome(spark, path, "clean").select(*OBSERVATION_SCHEMA.fieldNames())
 
 
 def observation_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ nothing, and a load that broke off is completed by the next one. Loads run one a
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,23 +15,13 @@ from marketlake.functions.values import shape_value
 from marketlake.operators import daily, pivot
 from marketlake.plans.lake import OBSERVATION_VALIDATION_SQL, validated_documents
 from marketlake.session import new_work_dir, reliable_checkpoint
-from marketlake.sources.tables import read_catalogue, read_instruments, read_observations
-
-
-def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of a table, none if it doesn't exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+from marketlake.sources.tables import read_catalogue, read_instruments, read_observations, read_stored
 
 
 def wide_table(spark: SparkSession, path: str, series: list[str]) -> DataFrame:
     """The wide daily table at ``path``: ``date`` and a column for each series."""
     columns = ", ".join(f"`{s}` double" for s in series)
-    rows = stored(spark, path, f"date date, {columns}, load bigint")
+    rows = read_stored(spark, path, f"date date, {columns}, load bigint")
     latest = rows.groupBy("date").agg(F.max_by(F.struct(*series), "load").alias("row"))
     return latest.select("date", "row.*")
 
@@ -40,7 +29,7 @@ def wide_table(spark: SparkSession, path: str, series: list[str]) -> DataFrame:
 def append_changes(spark: SparkSession, path: str, new: DataFrame, series: list[str]) -> None:
     """Append the days of ``new`` whose row differs from that in force."""
     columns = ", ".join(f"`{s}` double" for s in series)
-    last = stored(spark, path, f"date date, {columns}, load bigint").agg(F.max("load")).first()[0]
+    last = read_stored(spark, path, f"date date, {columns}, load bigint").agg(F.max("load")).first()[0]
     # One row a day at most; it is materialised since it is compared, counted and written.
     changed = reliable_checkpoint(new.select("date", *series).exceptAll(wide_table(spark, path, series)))
     if not changed.isEmpty():
@@ -56,7 +45,7 @@ def load_documents(spark: SparkSession, observations: DataFrame, instruments: Da
     """
     checked = reliable_checkpoint(validated_documents(observations, instruments))
     failing = checked.where("reason IS NOT NULL").select("collection", "_id", "reason")
-    known = stored(spark, f"{path}/quarantine", "collection string, _id string, reason string")
+    known = read_stored(spark, f"{path}/quarantine", "collection string, _id string, reason string")
     fresh = reliable_checkpoint(failing.join(known, ["collection", "_id", "reason"], "left_anti"))
     if not fresh.isEmpty():
         fresh.write.mode("append").parquet(f"{path}/quarantine")

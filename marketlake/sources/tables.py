@@ -9,8 +9,10 @@ the date column so that every executor fetches its own slice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.schemas import OBSERVATION_SCHEMA
 
@@ -26,6 +28,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The rows of a table that a job appends to, none if it doesn't exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def normalise_observations(df: DataFrame) -> DataFrame:
     """Give a document frame the standard columns: ``_id`` (also accepted as ``id``)
     and every stored field, missing ones as NULL, with the standard types."""

@@ -9,35 +9,33 @@ how the input is split into micro-batches:
                               file sink (exactly once through the sink's log)
 * ``daily_latest_stream``     each batch is merged into the keyed daily table;
                               late documents update their past day
-* ``latest_per_series_stream``each batch is merged into the latest-per-series table
-* ``validation_stream``       distinct documents are checked; clean and failing ones
-                              go to a per-batch folder partitioned by outcome,
-                              rewritten as a whole when a batch is replayed
-* ``snapshot_stream``         the latest catalogue documents are merged, then the
-                              snapshot record is republished
+* ``latest_per_series_stream``each batch adds its latest document of every series
+* ``validation_stream``       distinct documents are checked and appended, by batch
+                              and outcome, to a table of clean and failing ones
+* ``snapshot_stream``         streaming state keeps the latest document of each catalogue
+                              series; every batch publishes the snapshot record
 * ``dashboard_stream``        the same, publishing the dashboard table
 
-Merged and published tables are committed as versions per batch id: replaying
-a batch after a failure commits nothing new, and nothing is overwritten.
+A batch that is run again after a failure changes no result, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import dashboard as board
 from marketlake.operators import snapshot
-from marketlake.operators.ranking import latest_first
+from marketlake.operators.ranking import latest_first, latest_per_key
 from marketlake.operators.validation import validate
 from marketlake.plans import lake
 from marketlake.schemas import OBSERVATION_SCHEMA
-from marketlake.session import new_work_dir
-from marketlake.sources import versioned
-from marketlake.sources.tables import normalise_observations, read_catalogue, read_instruments
-
-LATEST_COLUMNS = ("series", "_id", "date", "open", "high", "low", "close", "volume", "rate", "unit_name",
-                  "type", "country", "source", "series_id")
+from marketlake.session import new_work_dir, reliable_checkpoint
+from marketlake.sources.tables import normalise_observations, read_catalogue, read_instruments, read_stored
 
+LATEST_SCHEMA = "series string, _id string, date timestamp, close double, rate double, unit_name string"
 
 FILES_PER_BATCH_CONF = "marketlake.streaming.filesPerBatch"
 
@@ -73,33 +71,20 @@ def dedup_stream_job(spark: SparkSession, source: str, output: str, checkpoint:
 def daily_latest_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Keep the latest document per series and UTC day in ``table``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lake.merge_daily_batch(spark, table, batch, batch_id)
+        lake.merge_daily_batch(table, batch)
 
     run_to_end(observation_stream(spark, source).writeStream.foreachBatch(merge), checkpoint)
     return lake.read_daily_table(spark, table)
 
 
-def _latest_rows(batch: DataFrame, series: list[str] | None = None) -> DataFrame:
-    return snapshot.latest_documents(batch, series).select(*LATEST_COLUMNS)
-
-
-def _merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
-                  series: list[str] | None = None) -> bool:
-    return lake.merge_latest(spark, table, _latest_rows(batch, series), ["series"], latest_first(),
-                             batch_id=batch_id)
-
-
 def latest_per_series_stream_job(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Keep the latest document of every series in ``table``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_latest(spark, table, batch, batch_id)
+        latest = snapshot.latest_documents(batch).select("series", "_id", "date", "close", "rate", "unit_name")
+        latest.write.mode("append").parquet(table)
 
     run_to_end(observation_stream(spark, source).writeStream.foreachBatch(merge), checkpoint)
-    latest = versioned.current(spark, table)
-    if latest is None:
-        return spark.createDataFrame([], "series string, _id string, date timestamp, close double, "
-                                         "rate double, unit_name string")
-    return latest.select("series", "_id", "date", "close", "rate", "unit_name")
+    return latest_per_key(read_stored(spark, table, LATEST_SCHEMA), ["series"], latest_first())
 
 
 def validation_stream_job(spark: SparkSession, source: str, instruments: DataFrame, output: str,
@@ -115,37 +100,48 @@ def validation_stream_job(spark: SparkSession, source: str, instruments: DataFra
     return lake.quarantine_of(spark, output)
 
 
-def _publishing_job(spark: SparkSession, source: str, catalogue: DataFrame, table: str, published: str,
-                    checkpoint: str, publish) -> DataFrame:
-    entries = snapshot.catalogue_entries(catalogue)
-    series = [e["series"] for e in entries]
+def publish(result: DataFrame, path: str, batch_id: int) -> None:
+    """Add ``result``, a small table, as what holds after a batch. It is a single file, so
+    readers see all of it or nothing."""
+    result.coalesce(1).withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(path)
 
-    def merge_and_publish(batch: DataFrame, batch_id: int) -> None:
-        _merge_latest(spark, table, batch, batch_id, series)
-        quotes = snapshot.quote_projection(versioned.current(spark, table), catalogue)
-        versioned.commit(spark, published, batch_id, publish(quotes, entries))
 
-    run_to_end(observation_stream(spark, source).writeStream.foreachBatch(merge_and_publish), checkpoint)
-    current = versioned.current(spark, published)
-    if current is None:
-        quotes = snapshot.quote_projection(_latest_rows(spark.createDataFrame([], OBSERVATION_SCHEMA)), catalogue)
-        return publish(quotes, entries)
-    return current
+def published(like: DataFrame, path: str) -> DataFrame:
+    """What the newest batch published at ``path``; ``like`` itself, if none has yet.
+
+    A batch that was run again has published the same rows again, so repeats are dropped.
+    """
+    table = read_stored(like.sparkSession, path, f"{like.schema.toDDL()}, batch bigint")
+    newest = table.agg(F.max("batch")).first()[0]
+    return like if newest is None else table.where(F.col("batch") == newest).drop("batch").distinct()
+
+
+def _publishing_job(spark: SparkSession, source: str, catalogue: DataFrame, path: str, checkpoint: str,
+                    result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Publish ``result`` of the catalogue's latest quotes at ``path`` after every batch."""
+    series = [e["series"] for e in snapshot.catalogue_entries(catalogue)]
+
+    def refresh(latest: DataFrame, batch_id: int) -> None:
+        # At most a row for each catalogue series; reading them again would run the batch again.
+        publish(result(snapshot.quote_projection(reliable_checkpoint(latest), catalogue)), path, batch_id)
+
+    latest = snapshot.running_latest(observation_stream(spark, source), series)
+    run_to_end(latest.writeStream.outputMode("complete").foreachBatch(refresh), checkpoint)
+    nothing = snapshot.running_latest(spark.createDataFrame([], OBSERVATION_SCHEMA), series)
+    return published(result(snapshot.quote_projection(nothing, catalogue)), path)
 
 
 def snapshot_stream_job(spark: SparkSession, source: str, catalogue: DataFrame, root: str) -> DataFrame:
     """Keep the latest snapshot record current in ``root``/snapshot."""
-    return _publishing_job(spark, source, catalogue, f"{root}/latest", f"{root}/snapshot",
-                           f"{root}/checkpoint", snapshot.snapshot_record)
+    entries = snapshot.catalogue_entries(catalogue)
+    return _publishing_job(spark, source, catalogue, f"{root}/snapshot", f"{root}/checkpoint",
+                           lambda quotes: snapshot.snapshot_record(quotes, entries))
 
 
 def dashboard_stream_job(spark: SparkSession, source: str, catalogue: DataFrame, root: str) -> DataFrame:
     """Keep the dashboard table current in ``root``/dashboard."""
-    def publish(quotes: DataFrame, entries) -> DataFrame:
-        return board.dashboard_table(catalogue, quotes)
-
-    return _publishing_job(spark, source, catalogue, f"{root}/latest", f"{root}/dashboard",
-                           f"{root}/checkpoint", publish)
+    return _publishing_job(spark, source, catalogue, f"{root}/dashboard", f"{root}/checkpoint",
+                           lambda quotes: board.dashboard_table(catalogue, quotes))
 
 
 def table_source(folder: str) -> str:
@@ -175,7 +171,7 @@ def latest_per_series_stream(spark: SparkSession, folder: str) -> DataFrame:
 def validation_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's observations streamed through validation; returns the quarantine."""
     root = new_work_dir(spark, "validation_stream")
-    return validation_stream_job(spark, table_source(folder), read_instruments(spark, folder), root,
+    return validation_stream_job(spark, table_source(folder), read_instruments(spark, folder), f"{root}/table",
                                  f"{root}/checkpoint")
 
 

@@ -32,16 +32,24 @@ def test_upsert_keeps_latest_per_day_and_ignores_replays(spark):
     second = [{"collection": "GOLD", "_id": "c", "date": ts(2024, 1, 1, 18), "close": float("nan")},
               {"collection": "GOLD", "_id": "a", "date": ts(2024, 1, 1, 9), "close": 1.0},
               {"collection": "GOLD", "_id": "z", "date": None, "close": 5.0}]
-    table = os.path.join(_new_dir(), "daily")
+    want = [("2024-01-01", "c", None), ("2024-01-02", "b", 2.0)]
     b1, b2 = observations(spark, first), observations(spark, second)
-    lake.merge_batches(spark, table, [(1, b1)])
-    lake.merge_batches(spark, table, [(1, b1), (2, b2)])
-    assert lake.merged_batches(spark, table) == {1, 2}
-    assert lake.merge_daily_batch(spark, table, b2, 2) is False  # a committed batch is skipped
-    lake.merge_daily_batch(spark, table, b2)  # the same rows merged as a new batch change nothing
-    out = lake.read_daily_table(spark, table)
-    rows = sorted((r.day.isoformat(), r._id, r.close) for r in out.collect())
-    assert rows == [("2024-01-01", "c", None), ("2024-01-02", "b", 2.0)]
+    for batches in ([b1, b2], [b2, b1], [b1, b2, b1, b2, b2]):  # in order, late, and merged again
+        table = os.path.join(_new_dir(), "daily")
+        assert lake.read_daily_table(spark, table).collect() == []
+        for batch in batches:
+            lake.merge_daily_batch(table, batch)
+        out = lake.read_daily_table(spark, table)
+        assert sorted((r.day.isoformat(), r._id, r.close) for r in out.collect()) == want
+
+
+def test_a_day_of_the_daily_table_is_looked_up_in_the_scan(spark):
+    table = os.path.join(_new_dir(), "daily")
+    lake.merge_daily_batch(table, observations(spark, [{"collection": "GOLD", "_id": "a", "date": ts(2024, 1, 1), "close": 1.0}]))
+    one = lake.read_daily_table(spark, table).where("day = DATE'2024-01-01'")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(day,2024-01-01)" in re.search(r"PushedFilters: \[(.*?)\]", plan).group(1)
+    assert one.count() == 1
 
 
 def test_validation_reasons_in_order(spark):
@@ -151,6 +159,28 @@ def test_validation_splits_every_document_into_clean_or_quarantine(spark):
     assert clean.where(F.col("date").isNull()).count() == 0
 
 
+def test_a_batch_validated_again_adds_only_what_is_missing(spark):
+    root = os.path.join(_new_dir(), "validated")
+    docs = observations(spark, [{"collection": "GOLD", "_id": "a", "date": ts(2024, 1, 1), "close": 1.0},
+                                {"collection": "GOLD", "_id": None, "date": None}, {"collection": None, "_id": "c"}])
+    checked = validation.validate(docs, instruments(spark))
+    lake.write_validated(checked.where("_id IS NULL"), root, 7)  # an attempt that wrote only some of its files
+    for _ in range(2):
+        assert lake.write_validated(checked, root, 7).count() == 2
+        assert lake.clean_of(spark, root).count() == 1
+    assert lake.write_validated(checked, root, 8).count() == 4
+
+
+def test_the_newest_batch_is_published_once(spark):
+    path = os.path.join(_new_dir(), "published")
+    rows = [spark.createDataFrame([(n, [n])], "x int, xs array<int>") for n in range(3)]
+    assert jobs.published(rows[0], path).collect() == rows[0].collect()
+    for batch_id, result in [(0, rows[1]), (10, rows[2]), (10, rows[2]), (9, rows[1])]:
+        jobs.publish(result, path, batch_id)
+    os.makedirs(f"{path}/_temporary/0")  # what a writer that died leaves behind
+    assert jobs.published(rows[0], path).collect() == rows[2].collect()
+
+
 def test_latest_from_the_lake_equals_latest_from_the_documents(spark):
     path = os.path.join(_new_dir(), "lake")
     lake.observation_load(spark, folder("odd"), path)

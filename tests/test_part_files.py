@@ -1,9 +1,8 @@
-"""Streams over a table of several part files, crashes inside a commit, and empty tables."""
+"""Streams over a table of several part files, and empty tables."""
 
 from __future__ import annotations
 
 import os
-import shutil
 import subprocess
 import sys
 
@@ -12,7 +11,6 @@ from conftest import assert_same_rows, folder, spark_rows
 
 from marketlake.plans import dashboard, documents, lake
 from marketlake.schemas import OBSERVATION_SCHEMA
-from marketlake.sources import versioned
 from marketlake.streaming import jobs
 
 
@@ -42,23 +40,6 @@ def test_dedup_and_latest_streams_read_every_part_file(spark, parted):
     assert jobs.latest_per_series_stream(spark, parted).count() == documents.latest_per_series(spark, parted).count()
 
 
-def test_a_crash_inside_a_commit_does_not_block_its_replay(spark, tmp_path):
-    path = str(tmp_path / "t")
-    versioned.commit(spark, path, 0, spark.createDataFrame([(1,)], "x int"))
-    os.makedirs(f"{path}/_commits/1-unfinished/_temporary/0")  # what a writer that died leaves behind
-    assert versioned.committed_ids(spark, path) == {0}
-    assert versioned.commit(spark, path, 1, spark.createDataFrame([(2,)], "x int"))
-    assert [r.x for r in versioned.current(spark, path).collect()] == [2]
-
-
-def test_a_merge_opens_only_the_partitions_it_touches(spark, tmp_path):
-    path = str(tmp_path / "t")
-    rows = spark.createDataFrame([("2024-01", 1), ("2024-02", 2)], "month string, x int")
-    versioned.commit(spark, path, 0, rows, "month", ["2024-01", "2024-02"])
-    shutil.rmtree(f"{versioned.commits(spark, path)[0].folder}/month=2024-01")
-    assert [r.x for r in versioned.current(spark, path, "month", ["2024-02"]).collect()] == [2]
-
-
 def test_an_empty_table_has_no_failing_documents(spark, tmp_path):
     empty = str(tmp_path)
     spark.createDataFrame([], OBSERVATION_SCHEMA).write.parquet(f"{empty}/observations.parquet")
@@ -67,6 +48,14 @@ def test_an_empty_table_has_no_failing_documents(spark, tmp_path):
     assert jobs.validation_stream(spark, empty).count() == 0
 
 
+def test_without_documents_snapshot_and_dashboard_streams_equal_the_batch_jobs(spark, tmp_path):
+    empty = str(tmp_path)
+    spark.createDataFrame([], OBSERVATION_SCHEMA).write.parquet(f"{empty}/observations.parquet")
+    os.symlink(folder("odd") + "/catalogue.parquet", f"{empty}/catalogue.parquet")
+    assert jobs.snapshot_stream(spark, empty).collect() == dashboard.latest_snapshot(spark, empty).collect()
+    assert_same_rows(spark_rows(jobs.dashboard_stream(spark, empty)), spark_rows(dashboard.dashboard_table(spark, empty)))
+
+
 def test_the_streaming_module_imports_on_its_own():
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run([sys.executable, "-c", "from marketlake.streaming import jobs"], cwd=root, check=True)
