@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from marketlake.llm import languages, licences, line_frequency, personal_data, pieces, shards, token_edits
-from marketlake.llm.benchmark_search import PatternSearch, benchmark_passages, words_of
+from marketlake.llm.benchmark_search import ItemSearch, benchmark_passages, words_of
 from tests.llm.helpers import ODD_TEXTS, documents, texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -155,10 +155,19 @@ def test_words_are_digits_letters_and_all_beyond_ascii():
 
 
 def test_pattern_search_finds_overlapping_occurrences():
-    words = list("abababcabab")
-    search = PatternSearch([tuple("abab"), tuple("babc"), tuple("cccc")])
-    want = [(k, tuple(words[k:k + 4])) for k in range(len(words) - 3) if "".join(words[k:k + 4]) in ("abab", "babc")]
-    assert list(search.find(words)) == want
+    text = " ".join("abababcabab")
+    search = ItemSearch([("x", "a b a b"), ("y", "b a b c"), ("z", "c c c c"), ("x2", "A B, A b")], window=4)
+    words = [search.numbers.get(w, 0) for w in words_of(text)]
+    found = [(start, len(same)) for start, same in search.searches[0].find(words, search.words)]
+    assert found == [(0, 2), (2, 2), (3, 1), (7, 2)]
+    assert search.scan(text) == (11, [{"start": 0, "end": 11}], ["x", "x2", "y"])
+
+
+def test_windows_of_any_length_are_found():
+    items = [("long", " ".join(f"w{k}" for k in range(700))), ("one", "solo"), ("none", "..."), ("two", "w1 w2")]
+    search = ItemSearch(items, window=600)
+    assert search.scan("x " + items[0][1] + " solo")[2] == ["long", "one", "two"]
+    assert search.scan(" ".join(f"w{k}" for k in range(1, 600))) == (599, [{"start": 0, "end": 2}], ["two"])
 
 
 def test_shards_are_contiguous_and_balanced(spark):
