@@ -1,6 +1,8 @@
 """Wordings of common licences, by SPDX identifier: the statements that projects put
 into their texts, the standard notices and the full texts."""
 
+import re
+
 from marketlake.llm.licence_full_texts import FULL_TEXTS
 
 
@@ -91,3 +93,8 @@ TEMPLATES = {
 }
 for licence, full_text in FULL_TEXTS.items():
     TEMPLATES[licence].append(full_text)
+# The Affero licence is the general one with another name and a few other paragraphs, of which the
+# heading of section 13 suffices to tell the two apart.
+affero = re.sub(r"(GNU)\s+(General\s+Public)", r"\1 Affero \2", FULL_TEXTS["GPL-3.0"], flags=re.IGNORECASE)
+TEMPLATES["AGPL-3.0"].append(affero.replace("13. Use with the GNU Affero General Public License.",
+                                            "13. Remote Network Interaction; Use with the GNU General Public License."))
