@@ -108,6 +108,27 @@ def test_correlation_of_few_shared_days_in_a_long_rise(spark):
     assert got.pairs == 4 and math.isclose(got.corr, want, rel_tol=1e-9)
 
 
+def test_correlations_of_many_series_are_those_of_their_shared_days(spark):
+    rng = np.random.default_rng(4)
+    series = {f"s{k}": {n: float(v) for n, v in enumerate(rng.normal(1e4 * (k % 3), 1, 90).cumsum()) if rng.random() < 0.8} for k in range(20)}
+    series |= {"steps": {n: 1.5 + n // 60 for n in range(90)}, "late": {n: 0.1 * n + n % 7 for n in range(85, 90)}, "one": {3: 1.0}}
+    found = stats.all_pairs_correlation(values(spark, series), block_size=7)
+    # A series is one row before it is copied to the blocks that it meets.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("collect_list")
+    got = {(r.series_a, r.series_b): (r.pairs, r.corr) for r in found.collect()}
+    shared = {(a, b): sorted(series[a].keys() & series[b]) for a in series for b in series if a < b}
+    assert set(got) == {pair for pair, days in shared.items() if days}
+    for (a, b), (pairs, corr) in got.items():
+        days = shared[a, b]
+        x, y = [series[a][n] for n in days], [series[b][n] for n in days]
+        assert pairs == len(days)
+        if len(days) < 2 or len(set(x)) == 1 or len(set(y)) == 1:
+            assert corr is None
+        else:
+            assert math.isclose(corr, np.corrcoef(x, y)[0, 1], rel_tol=1e-9, abs_tol=1e-9)
+
+
 def test_series_are_filtered_in_the_scan(spark):
     table = spark.read.parquet(f"{folder('sf0.01')}/observations.parquet")
     found = of_series(table, ["usd", "gold", "nowhere"])
