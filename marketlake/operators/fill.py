@@ -18,6 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SERIES_PER_TASK = 128
+
+
+def spread_series(df: DataFrame, keys: int, key: str = "series") -> DataFrame:
+    """``df`` with every series whole in one task and about SERIES_PER_TASK of the ``keys``
+    series in each, so that what a task sorts doesn't grow with their number."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-keys // SERIES_PER_TASK)), key)
+
+
 def fill_expression(value: str, pos: str, partition: Sequence[str]) -> Column:
     """The filled value of column ``value`` at row position ``pos`` within ``partition``."""
     forward = Window.partitionBy(*partition).orderBy(F.col(pos).asc()).rowsBetween(

@@ -94,7 +94,8 @@ def linear_fill_series(spark: SparkSession, folder: str) -> DataFrame:
     A series has at most one row per calendar day, so the window per series is
     bounded by the calendar length.
     """
-    values = daily_values(spark, folder)
+    keys = read_observations(spark, folder).select("collection").distinct().count()
+    values = fill.spread_series(daily_values(spark, folder), keys)
     positioned = fill.series_positions(values, "day", ["series"])
     filled = fill.linear_fill(positioned, ["value"], "pos", ["series"])
     return filled.select("series", "day", "value")

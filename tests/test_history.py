@@ -9,8 +9,8 @@ import statistics
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlake.operators import history, stats
-from marketlake.plans import nightly
+from marketlake.operators import fill, history, stats
+from marketlake.plans import documents, nightly
 from marketlake.sources.documents import of_series
 
 from conftest import folder
@@ -129,6 +129,14 @@ def test_correlations_of_many_series_are_those_of_their_shared_days(spark):
             assert math.isclose(corr, np.corrcoef(x, y)[0, 1], rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_filling_takes_more_tasks_for_more_series(spark, tmp_path):
+    docs = [{"collection": f"S{n}", "_id": "a", "date": ts(2024, 1, 1), "close": 1.0} for n in range(3000)]
+    observations(spark, docs).write.parquet(str(tmp_path / "observations.parquet"))
+    instruments(spark).write.parquet(str(tmp_path / "instruments.parquet"))
+    tasks = documents.linear_fill_series(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 3000 and max(t["count"] for t in tasks) < 2 * fill.SERIES_PER_TASK
+
+
 def test_series_are_filtered_in_the_scan(spark):
     table = spark.read.parquet(f"{folder('sf0.01')}/observations.parquet")
     found = of_series(table, ["usd", "gold", "nowhere"])
