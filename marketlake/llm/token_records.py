@@ -11,6 +11,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ FRAME = 16  # bytes of a frame besides the payload
 HEADER = 12  # of which stand before the payload
 LANE = 256  # bytes that a checksum takes in at once
 READ = 64 << 20  # bytes that a reader holds at once, unless one record is longer
-BATCH = 32 << 20  # bytes of text that are encoded at once, unless one text is longer
+BATCH = 32 << 20  # bytes of text that are cut into words at once, unless one text is longer
+AT_ONCE = 1_000_000  # characters that the tokenizer gets at once, unless one text is longer
 WORDS_KEPT = 1_000_000
 CHARS_KEPT = 40_000_000
 TOGETHER = 50  # new words that are encoded as one text, which the tokenizer does fastest
@@ -137,7 +139,10 @@ class WordEncoder:
         self.ids, self.bounds, self.chars = np.empty(0, dtype=f"<u{self.width}"), np.zeros(2, dtype=np.int64), 0
 
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=self.ids.dtype) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        """The tokenizer's results take many times the memory of their ids, so it gets few texts at once."""
+        part = iter((np.cumsum([len(t) for t in texts]) // AT_ONCE).tolist())
+        return [np.array(e.ids, dtype=self.ids.dtype) for _, some in groupby(texts, lambda _: next(part))
+                for e in self.tokenizer.encode_batch(list(some), add_special_tokens=False)]
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The numbers of different words that don't start with white space."""
@@ -209,6 +214,7 @@ def write_token_records(docs: DataFrame, path: str, definition: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here = shared.value
         if here.get("end_id") != end_id:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
             here |= {"end_id": end_id, "encoder": WordEncoder(here["definition"], end_id)}
         encoder, part = here["encoder"], TaskContext.get().partitionId()
         system, root = file_system(folder)

@@ -107,6 +107,22 @@ def test_word_encoder_gives_the_ids_of_the_library():
             assert np.frombuffer(ids, "<u2").tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 7], text
 
 
+def test_the_tokenizer_gets_few_texts_at_once():
+    encoder, sizes = token_records.WordEncoder(definition(), 7), []
+    library = encoder.tokenizer
+
+    class Counting:
+        def encode_batch(self, some, **options):
+            sizes.append(sum(map(len, some)))
+            return library.encode_batch(some, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"word{k}" for k in range(300_000))
+    ids = np.frombuffer(encoder.encode(pa.array([text]))[0], "<u2")
+    assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 7]
+    assert max(sizes) <= 1.1 * token_records.AT_ONCE < sum(sizes)
+
+
 def test_token_records(spark, tmp_path):
     rows = texts(40) + ODD_SPACES
     docs = documents(spark, rows)
