@@ -34,7 +34,7 @@ def number(text: str) -> int | float:
 
 def fits_type(value, kind: str) -> bool:
     if kind in ("number", "integer"):
-        return isinstance(value, int if kind == "integer" else (int, float)) and not isinstance(value, bool)
+        return isinstance(value, (int, float)) and not isinstance(value, bool) and (kind == "number" or value.is_integer())
     return isinstance(value, TYPES[kind])
 
 
