@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -30,6 +30,19 @@ def read_model(path: str) -> dict:
             "bytes": {int(pieces[i][3:5], 16): i for i in pieces if model.is_byte(i)}, "unknown": model.unk_id()}
 
 
+class Found(dict):
+    """Results of ``find``, each worked out when it is first looked up; ``count`` is called for each."""
+
+    def __init__(self, find: Callable, count: Callable[[], object]):
+        super().__init__()
+        self.find, self.count = find, count
+
+    def __missing__(self, key: str):
+        self.count()
+        self[key] = result = self.find(key)
+        return result
+
+
 class PieceEncoder:
     """Encodes with the pieces of a byte-pair SentencePiece model.
 
@@ -39,6 +52,10 @@ class PieceEncoder:
     exactly one last piece fits each position, so the path is the encoding that
     the model's own merges give. Backpointers reach back by the longest piece at
     most. Once all paths from that window meet in one boundary, the ids before it are final.
+
+    Which pieces end at a position depends only on the longest end of the text up to there
+    that some piece begins with. Each such end remembers what the next character makes of it,
+    so a character costs one look-up, and one more for every piece that is tried.
     """
 
     def __init__(self, model: dict):
@@ -48,13 +65,40 @@ class PieceEncoder:
         # Without pieces that have a space behind another character, every word is encoded on its own.
         self.words_apart = not any(" " in piece.lstrip(" ") for piece in self.ids)
         self.spines: dict[str, tuple[list[str], list[str]]] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
-        lengths: dict[str, set[int]] = {}
-        for piece in self.ids:
-            lengths.setdefault(piece[-2:], {1}).add(len(piece))
-        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.own = {piece: piece for piece in self.ids}
+        self.begins = {piece[:k] for piece in self.ids for k in range(1, len(piece) + 1)}
         self.memo = WordMemo(self)
+        self.forget()
+
+    def forget(self) -> None:
+        """Empties the tables that grow with the texts."""
+        self.memo.clear()
+        self.remembered = 0
+        self.ends: dict[str, tuple[list[tuple[int, str, Found]], Found]] = {}
+        self.after: dict[str, Found] = {}
+        self.first = self.next_ends("")
+
+    def count(self) -> None:
+        self.remembered += 1
+
+    def next_ends(self, end: str) -> Found:
+        return Found(lambda char: self.pieces_at(end + char), self.count)
+
+    def pieces_at(self, end: str) -> tuple[list[tuple[int, str, Found]], Found]:
+        """The pieces that a text with this end may have last, longest first, each with its length
+        and whether it may follow another; and the same for the text with one more character."""
+        while len(end) > 1 and end not in self.begins:
+            end = end[1:]
+        if end not in self.ends:
+            # The vocabulary's own strings are shared by all that refer to them. A single character may be none of its pieces.
+            last = [self.own.get(end[k:], end[k:]) for k in range(len(end)) if end[k:] in self.own or k == len(end) - 1]
+            self.ends[end] = [(len(piece), piece, self.pieces_before(piece)) for piece in last], self.next_ends(end)
+        return self.ends[end]
+
+    def pieces_before(self, piece: str) -> Found:
+        if piece not in self.after:
+            self.after[piece] = Found(lambda before: self.may_follow(before, piece), self.count)
+        return self.after[piece]
 
     def merged(self, symbols: list[str]) -> tuple[list[str], tuple[str, str] | None]:
         """The symbols after all merges by priority, leftmost first among equals, and the last merge."""
@@ -83,7 +127,9 @@ class PieceEncoder:
         return self.spines[piece]
 
     def may_follow(self, left: str, right: str) -> bool:
-        """Whether no merge crosses the border while the two pieces grow towards it."""
+        """Whether no merge crosses the border while the two pieces grow towards it. ``left`` is empty at the start of a text."""
+        if not left:
+            return bool(self.edges(right)[0])
         a, b = self.edges(left)[1], self.edges(right)[0]
         if not a or not b:
             return False
@@ -104,33 +150,19 @@ class PieceEncoder:
 
     def stream(self, text: str) -> Iterator[str]:
         """The pieces of ``text`` (a word with the space before it), each as soon as it is final."""
-        pieces, follows, lengths = self.own, self.follows, self.lengths
-        last = [""]  # last[k]: last piece up to position start + k
-        start = 0
-        for end in range(1, len(text) + 1):
-            for length in lengths.get(text[max(0, end - 2):end], (1,)):
-                if length > end:
-                    continue
-                piece = pieces.get(text[end - length:end])  # the vocabulary's own string, shared by all that refer to it
-                if piece is None:
-                    if length > 1:
-                        continue
-                    piece = text[end - 1]
-                before = last[end - length - start]
-                if before:
-                    fits = follows.get((before, piece))
-                    if fits is None:
-                        fits = follows[before, piece] = self.may_follow(before, piece)
-                else:
-                    fits = bool(self.edges(piece)[0])
-                if fits:
+        last = [""]  # last[-k]: last piece up to k - 1 characters before the current one
+        ends, window = self.first, 2 * self.longest
+        for char in text:
+            found, ends = ends[char]
+            for length, piece, follows in found:
+                if follows[last[-length]]:
                     last.append(piece)
                     break
-            if len(last) > 2 * self.longest:
+            if len(last) > window:
                 done = self.converged(last)
                 if done:
                     yield from self.path(last, done)
-                    start, last = start + done, last[done:]  # last[0] stays: what follows must fit it
+                    last = last[done:]  # last[0] stays: what follows must fit it
         yield from self.path(last, len(last) - 1)
 
     def converged(self, last: list[str]) -> int:
@@ -161,9 +193,8 @@ class PieceEncoder:
             words = [word[1:] for word in SPACED_WORD.findall(f" {text}")]
         else:
             words = text.split(" ")
-        if len(self.memo) > MEMORY:
-            for table in (self.memo, self.follows):
-                table.clear()
+        if max(len(self.memo), self.remembered) > MEMORY:
+            self.forget()
         return np.fromiter(chain.from_iterable(map(self.memo.__getitem__, words)), dtype=np.int32)
 
     def word_ids(self, word: str) -> tuple[int, ...]:

@@ -241,6 +241,28 @@ def test_streamed_pieces_of_long_words():
     assert next(stream)  # pieces come before the end of the text
 
 
+@needs_vocabulary
+def test_search_remembers_what_ends_and_follows(monkeypatch):
+    class Counted(dict):
+        tries = 0
+
+        def get(self, *key):
+            self.tries += 1
+            return super().get(*key)
+
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    library, encoder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceEncoder(pieces.read_model(path))
+    encoder.own = Counted(encoder.own)
+    text = "internationalisation ontionheretion 世界世界世界世界世界世界 ∆∆∆∆∆∆∆∆∆∆"
+    want = library.encode(text)
+    assert encoder.encode(text).tolist() == want
+    tries = encoder.own.tries
+    assert encoder.encode(text).tolist() == want and 0 < tries == encoder.own.tries
+    monkeypatch.setattr(pieces, "MEMORY", 20)  # emptied tables give the same ids
+    for word in text.split() * 2:
+        assert encoder.encode(word).tolist() == library.encode(word)
+
+
 @needs_vocabulary
 def test_edited_token_trees_equal_new_ones(spark):
     import random
